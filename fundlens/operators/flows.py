@@ -18,17 +18,18 @@ def fund_window():
     return Window.partitionBy(FUND).orderBy(DATE)
 
 
-def fail_on_repeated_dates(w=None):
-    """Column that raises when a fund has two rows on one date.
+def guard_unique_date(value, w=None):
+    """``value``, or a job failure when the fund has two rows on this date.
 
-    It is evaluated inside the per-fund window the caller already sorts, so
-    the check costs no extra shuffle.
+    The check rides on a value the caller outputs, inside the per-fund window
+    it already sorts, so it costs no extra shuffle and cannot be pruned away
+    while the value is used.
     """
     w = w or fund_window()
-    return F.when(F.lag(DATE).over(w) == F.col(DATE),
-                  F.raise_error(F.concat(F.lit("fund has two monthly rows on one date: "),
-                                         F.col(FUND).cast("string"), F.lit(" "),
-                                         F.col(DATE).cast("string"))))
+    dup = F.lag(DATE).over(w) == F.col(DATE)
+    message = F.concat(F.lit("fund has two monthly rows on one date: "),
+                       F.col(FUND).cast("string"), F.lit(" "), F.col(DATE).cast("string"))
+    return F.when(dup, F.raise_error(message)).otherwise(value)
 
 
 def with_flows(monthly: DataFrame) -> DataFrame:
@@ -40,8 +41,7 @@ def with_flows(monthly: DataFrame) -> DataFrame:
     w = fund_window()
     prev = F.lag("mtna").over(w)
     raw = F.try_divide(F.col("mtna") - prev * (1 + F.col("mret")), prev)
-    return monthly.withColumns({"_dup": fail_on_repeated_dates(w), "flow": finite_or_null(raw)}) \
-        .drop("_dup")
+    return monthly.withColumn("flow", guard_unique_date(finite_or_null(raw), w))
 
 
 def winsorize_by_date(df: DataFrame, value: str = "flow", out: str = "flow_w",

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlens.functions.linalg import moment_columns, solve_moments
-from fundlens.operators.flows import DATE, FUND, fail_on_repeated_dates
+from fundlens.operators.flows import DATE, FUND, guard_unique_date
 from fundlens.sources.raw import FACTOR_COLUMNS
 
 WINDOW = 36
@@ -55,13 +55,12 @@ def rolling_factor_ols(df: DataFrame, y: str = "rexcess", xs: list[str] = FACTOR
     cums = [F.sum(p).over(running) for p in products]
     base = df.withColumns({
         "_row": F.row_number().over(w),
-        "_dup": fail_on_repeated_dates(w),
         **{f"_c{i}": c for i, c in enumerate(cums)},
     })
     win = [F.coalesce(F.lag(f"_c{i}", 1).over(w), F.lit(0.0))
            - F.coalesce(F.lag(f"_c{i}", window + 1).over(w), F.lit(0.0))
            for i in range(len(products))]
-    base = base.withColumn("_m", F.array(*win))
+    base = base.withColumn("_m", guard_unique_date(F.array(*win), w))
     n_used = F.col("_m")[0]
     usable = (F.col("_row") > window) & (n_used >= min_obs)
     base = base.withColumn("n_used", n_used.cast("int")).withColumn(
@@ -73,7 +72,7 @@ def rolling_factor_ols(df: DataFrame, y: str = "rexcess", xs: list[str] = FACTOR
     for j, x in enumerate(xs, start=1):
         out[f"{x}_t"] = coef[j] / se[j]
     out["r2"] = F.col("_fit.r2")
-    drop = ["_row", "_dup", "_m", "_fit"] + [f"_c{i}" for i in range(len(products))]
+    drop = ["_row", "_m", "_fit"] + [f"_c{i}" for i in range(len(products))]
     return base.withColumns(out).drop(*drop)
 
 
