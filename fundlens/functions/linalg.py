@@ -102,39 +102,42 @@ def ols_with_aliasing(xtx: np.ndarray, xty: np.ndarray, tol: float = 1e-7):
     return coef, kept
 
 
-OLS_RESULT = T.StructType([
-    T.StructField("coef", T.ArrayType(T.DoubleType())),
-    T.StructField("se", T.ArrayType(T.DoubleType())),
-    T.StructField("rss", T.DoubleType()),
-    T.StructField("r2", T.DoubleType()),
-])
-
-
-def _nan_to_none(values: np.ndarray):
-    return [None if not np.isfinite(v) else float(v) for v in values]
-
-
-@F.pandas_udf(OLS_RESULT)
-def _solve_packed(moments: pd.Series, width: pd.Series) -> pd.DataFrame:
-    out_coef, out_se, out_rss, out_r2 = [None] * len(moments), [None] * len(moments), \
-        [None] * len(moments), [None] * len(moments)
-    valid = [i for i, v in enumerate(moments) if v is not None]
-    if valid:
-        m = int(width.iloc[valid[0]])
-        stacked = np.vstack([np.asarray(moments.iloc[i], dtype=float) for i in valid])
-        coef, se, rss, r2, _ = batched_ols(stacked, m)
-        for row, i in enumerate(valid):
-            if np.isfinite(rss[row]):
-                out_coef[i] = _nan_to_none(coef[row])
-                out_se[i] = _nan_to_none(se[row])
-                out_rss[i] = float(rss[row])
-                out_r2[i] = float(r2[row]) if np.isfinite(r2[row]) else None
-    return pd.DataFrame({"coef": out_coef, "se": out_se, "rss": out_rss, "r2": out_r2})
-
-
-def solve_moments(moments: Column, m: int) -> Column:
-    """Struct ``coef, se, rss, r2`` from a packed moment array column.
-
-    A null array gives a null struct; so do singular designs.
+def ols_result_type(k: int) -> T.StructType:
+    """``c0..c{k-1}`` coefficients, ``s0..s{k-1}`` standard errors, ``rss``, ``r2``."""
+    fields = [T.StructField(f"c{j}", T.DoubleType()) for j in range(k)]
+    fields += [T.StructField(f"s{j}", T.DoubleType()) for j in range(k)]
+    fields += [T.StructField("rss", T.DoubleType()), T.StructField("r2", T.DoubleType())]
+    return T.StructType(fields)
+
+
+def _solver(m: int):
+    k = m - 1
+    width = m * (m + 1) // 2
+
+    def solve(moments: pd.DataFrame) -> pd.DataFrame:
+        values = moments.to_numpy(dtype=float, na_value=np.nan)
+        out = np.full((len(values), 2 * k + 2), np.nan)
+        ok = ~np.isnan(values).any(axis=1)
+        if ok.any():
+            coef, se, rss, r2, _ = batched_ols(values[ok][:, :width], m)
+            out[ok, :k] = coef
+            out[ok, k:2 * k] = se
+            out[ok, 2 * k] = rss
+            out[ok, 2 * k + 1] = r2
+        names = [f"c{j}" for j in range(k)] + [f"s{j}" for j in range(k)] + ["rss", "r2"]
+        return pd.DataFrame(out, columns=names)
+
+    return F.pandas_udf(solve, ols_result_type(k))
+
+
+def solve_moments(moments: list[Column], m: int) -> Column:
+    """Struct of OLS results from packed moment columns (see module docstring).
+
+    The moments go to Python as plain double columns of an Arrow batch and
+    every normal-equation system of the batch is solved in one NumPy call;
+    results come back as plain double columns. A null moment, a singular
+    design or no residual degrees of freedom give NaN, which callers turn
+    into null.
     """
-    return _solve_packed(moments, F.lit(m))
+    arg = F.struct(*[c.alias(f"m{i}") for i, c in enumerate(moments)])
+    return _solver(m)(arg)

@@ -46,10 +46,21 @@ def parse_iso(c) -> Column:
     return parse_date(c, ISO)
 
 
+def _decimal_or_null(text: Column) -> Column:
+    """``text`` as a double when it is a plain signed decimal, else null.
+
+    A character check (digits, one sign, a point) rules out exponents,
+    ``NaN`` and ``Infinity``, which a cast alone would accept; ``try_cast``
+    then rejects misplaced signs or points. No regular expression runs per row.
+    """
+    others = F.translate(text, "0123456789+-.", "")
+    value = text.try_cast("double")
+    return F.when((F.length(text) > 0) & (F.length(others) == 0), value)
+
+
 def strict_number(c) -> Column:
     """Whole trimmed text must be a decimal number (no commas), else null."""
-    text = F.trim(_col(c))
-    return F.when(text.rlike("^" + _DECIMAL + "$"), text.try_cast("double"))
+    return _decimal_or_null(F.trim(_col(c)))
 
 
 def clean_number(c) -> Column:
@@ -59,8 +70,7 @@ def clean_number(c) -> Column:
     such as ``NA``, ``n/a``, ``R`` or an empty string becomes null, while
     sentinel numbers such as ``-99`` or ``0`` stay numbers.
     """
-    text = F.regexp_replace(F.trim(_col(c)), ",", "")
-    return F.when(text.rlike("^" + _DECIMAL + "$"), text.try_cast("double"))
+    return _decimal_or_null(F.translate(F.trim(_col(c)), ",", ""))
 
 
 def lenient_number(c) -> Column:

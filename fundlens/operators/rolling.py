@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlens.functions.linalg import moment_columns, solve_moments
+from fundlens.functions.parsing import finite_or_null
 from fundlens.operators.flows import DATE, FUND, guard_unique_date
 from fundlens.sources.raw import FACTOR_COLUMNS
 
@@ -60,19 +61,25 @@ def rolling_factor_ols(df: DataFrame, y: str = "rexcess", xs: list[str] = FACTOR
     win = [F.coalesce(F.lag(f"_c{i}", 1).over(w), F.lit(0.0))
            - F.coalesce(F.lag(f"_c{i}", window + 1).over(w), F.lit(0.0))
            for i in range(len(products))]
-    base = base.withColumn("_m", guard_unique_date(F.array(*win), w))
-    n_used = F.col("_m")[0]
+    base = base.withColumns({f"_w{i}": c for i, c in enumerate(win)})
+    n_used = F.col("_w0")
     usable = (F.col("_row") > window) & (n_used >= min_obs)
-    base = base.withColumn("n_used", n_used.cast("int")).withColumn(
-        "_fit", solve_moments(F.when(usable, F.col("_m")), m))
-    coef, se = F.col("_fit.coef"), F.col("_fit.se")
-    out = {"alpha_hat": coef[0], "alpha_t": coef[0] / se[0]}
+    moments = [F.when(usable, F.col(f"_w{i}")) for i in range(len(products))]
+    moments[0] = guard_unique_date(moments[0], w)
+    base = base.withColumn("n_used", guard_unique_date(n_used.cast("int"), w)).withColumn(
+        "_fit", solve_moments(moments, m))
+
+    def fit(name):
+        return finite_or_null(F.col(f"_fit.{name}"))
+
+    out = {"alpha_hat": fit("c0"), "alpha_t": fit("c0") / fit("s0")}
     for j, x in enumerate(xs, start=1):
-        out[f"{x}_b"] = coef[j]
+        out[f"{x}_b"] = fit(f"c{j}")
     for j, x in enumerate(xs, start=1):
-        out[f"{x}_t"] = coef[j] / se[j]
-    out["r2"] = F.col("_fit.r2")
-    drop = ["_row", "_m", "_fit"] + [f"_c{i}" for i in range(len(products))]
+        out[f"{x}_t"] = fit(f"c{j}") / fit(f"s{j}")
+    out["r2"] = fit("r2")
+    drop = (["_row", "_fit"] + [f"_c{i}" for i in range(len(products))]
+            + [f"_w{i}" for i in range(len(products))])
     return base.withColumns(out).drop(*drop)
 
 

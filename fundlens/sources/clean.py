@@ -49,15 +49,17 @@ def monthly_rows(raw: DataFrame) -> DataFrame:
     """Distinct cleaned monthly rows ``crsp_fundno, caldt, mret, mtna``.
 
     Rows are made distinct after parsing, so two spellings of one date count
-    once. The family id is carried because it is part of the raw row.
+    once. The family id is carried because it is part of the raw row. The
+    result is hash-partitioned by fund.
     """
-    return (raw.select(
+    parsed = raw.select(
         "crsp_fundno", "crsp_portno",
         parse_day_first("caldt").alias("caldt"),
         clean_number("mret").alias("mret"),
-        clean_number("mtna").alias("mtna"))
-        .where(F.col("caldt").isNotNull())
-        .dropDuplicates())
+        clean_number("mtna").alias("mtna")).where(F.col("caldt").isNotNull())
+    # Hash-partitioning by fund satisfies the distinct below and every later
+    # per-fund window, so the monthly rows are shuffled only once.
+    return parsed.repartition("crsp_fundno").dropDuplicates()
 
 
 def clean_fund_profile(raw: DataFrame) -> Cleaned:
