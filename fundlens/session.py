@@ -52,3 +52,22 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_run_id() -> str:
     """A short unique id naming one run's output attempt."""
     return uuid.uuid4().hex[:12]
+
+
+def materialize(df):
+    """Cut ``df``'s lineage by writing it once under the shared checkpoint folder.
+
+    Used before a table is read by several jobs (walk-forward folds, metric
+    branches). The table is written as Parquet and read back, so it is
+    computed exactly once and survives the loss of executors. Without a
+    configured checkpoint folder the DataFrame is returned as is and
+    recomputed by each reader.
+    """
+    spark = df.sparkSession
+    try:
+        root = checkpoint_root(spark)
+    except RuntimeError:
+        return df
+    path = f"{root.rstrip('/')}/fundlens-tables/{fresh_run_id()}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

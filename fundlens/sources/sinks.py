@@ -45,3 +45,14 @@ def write_table(df: DataFrame, output_dir: str | None, name: str, fmt: str = "pa
             "nullValue", "NA").csv(path)
     writer.parquet(path)
     return spark.read.parquet(path).select(*df.columns)
+
+
+def completed_runs(spark: SparkSession, folder: str) -> list[str]:
+    """``run=<id>`` sub-folders of ``folder`` whose write committed (``_SUCCESS``)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    pattern = jvm.org.apache.hadoop.fs.Path(folder.rstrip("/") + "/run=*/_SUCCESS")
+    statuses = pattern.getFileSystem(conf).globStatus(pattern)
+    if statuses is None:
+        return []
+    return sorted(str(s.getPath().getParent().toString()) for s in statuses)
