@@ -2,11 +2,10 @@
 
 For every fund-month the fund's excess return is regressed on the six
 factors over the 36 preceding rows (never the current one). The regression
-needs only the sums of cross products of ``(1, factors, excess return)``
-over the window. Those are taken as differences of running sums in one
-per-fund window, which Spark evaluates in a single pass, instead of
-re-aggregating 36 rows for every output row. The 7x7 normal equations of a
-whole Arrow batch are then solved at once on the executors.
+needs only the 36 sums of cross products of ``(1, factors, excess return)``
+over the window, which one per-fund sliding window frame computes exactly
+(no differences of running sums, so no cancellation). The 7x7 normal
+equations of a whole Arrow batch are then solved at once on the executors.
 """
 
 from __future__ import annotations
@@ -44,7 +43,7 @@ def rolling_factor_ols(df: DataFrame, y: str = "rexcess", xs: list[str] = FACTOR
     design. A fund with two rows on one date fails the job.
     """
     w = Window.partitionBy(FUND).orderBy(DATE)
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    preceding = w.rowsBetween(-window, -1)
     complete = F.col(y).isNotNull()
     for x in xs:
         complete = complete & F.col(x).isNotNull()
@@ -53,15 +52,11 @@ def rolling_factor_ols(df: DataFrame, y: str = "rexcess", xs: list[str] = FACTOR
     products = moment_columns(terms)
     m = len(terms)
 
-    cums = [F.sum(p).over(running) for p in products]
     base = df.withColumns({
         "_row": F.row_number().over(w),
-        **{f"_c{i}": c for i, c in enumerate(cums)},
+        **{f"_w{i}": F.coalesce(F.sum(p).over(preceding), F.lit(0.0))
+           for i, p in enumerate(products)},
     })
-    win = [F.coalesce(F.lag(f"_c{i}", 1).over(w), F.lit(0.0))
-           - F.coalesce(F.lag(f"_c{i}", window + 1).over(w), F.lit(0.0))
-           for i in range(len(products))]
-    base = base.withColumns({f"_w{i}": c for i, c in enumerate(win)})
     n_used = F.col("_w0")
     usable = (F.col("_row") > window) & (n_used >= min_obs)
     moments = [F.when(usable, F.col(f"_w{i}")) for i in range(len(products))]
@@ -78,8 +73,7 @@ def rolling_factor_ols(df: DataFrame, y: str = "rexcess", xs: list[str] = FACTOR
     for j, x in enumerate(xs, start=1):
         out[f"{x}_t"] = fit(f"c{j}") / fit(f"s{j}")
     out["r2"] = fit("r2")
-    drop = (["_row", "_fit"] + [f"_c{i}" for i in range(len(products))]
-            + [f"_w{i}" for i in range(len(products))])
+    drop = ["_row", "_fit"] + [f"_w{i}" for i in range(len(products))]
     return base.withColumns(out).drop(*drop)
 
 
@@ -134,13 +128,14 @@ def with_value_added(df: DataFrame, w=None) -> DataFrame:
     multiplies by the previous month's assets, later pairs by the month's own
     assets, because the previous output row is then the same month.
     ``value_added = (alpha_realized + monthly_exp) * prev_mtna``.
-    Expects ``_reports`` from :func:`reports_by_fund` (null when none).
+    Expects ``_reports`` from :func:`reports_by_fund` (null when none) and
+    uses ``_prev_mtna`` when the caller already computed it in its window.
     """
-    w = w or Window.partitionBy(FUND).orderBy(DATE)
     year = F.year(DATE).cast("int")
     reps = F.filter(F.coalesce(F.col("_reports"), F.array()), lambda r: r["year"] == year)
-    prev = F.lag("mtna").over(w)
-    df = df.withColumn("_prev_mtna", prev)
+    if "_prev_mtna" not in df.columns:
+        w = w or Window.partitionBy(FUND).orderBy(DATE)
+        df = df.withColumn("_prev_mtna", F.lag("mtna").over(w))
     va = F.transform(reps, lambda r, i: F.struct(
         r["report_dt"].alias("report_dt"), r["monthly_exp"].alias("monthly_exp"),
         ((F.col("alpha_realized") + r["monthly_exp"])

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from fundlens.operators import portfolio as pf
 from fundlens.operators import selection as sel
 from fundlens.operators import series as ser
-from fundlens.session import fresh_run_id
+from fundlens.session import fresh_run_id, materialize
 from fundlens.sources import sinks
 from fundlens.sources.clean import (clean_factor_returns, clean_index_prices,
                                     clean_model_forecasts, monthly_rows)
@@ -176,8 +176,10 @@ def buy_hold_equity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _curves_and_bench(spark, source_dir):
+    """Equity curves and benchmark curve, materialised once when a checkpoint
+    folder is configured because every metric reads them."""
     curves = equity_curves(forecasts_of(spark, source_dir), monthly_of(spark, source_dir))
-    return curves, benchmark_curve(prices_of(spark, source_dir))
+    return materialize(curves), materialize(benchmark_curve(prices_of(spark, source_dir)))
 
 
 def align_curves(spark: SparkSession, source_dir: str, model: str = "ols") -> DataFrame:
@@ -265,17 +267,20 @@ def portfolio_backtest(spark: SparkSession, source_dir: str,
 
     Writes the selected holdings, the monthly equity curves, the benchmark
     curve and the metrics table (when an output folder is configured) and
-    returns the metrics table.
+    returns the metrics table. Without an output folder the intermediate
+    tables are materialised under the checkpoint folder instead, since the
+    metrics read each of them several times.
     """
     forecasts = forecasts_of(spark, source_dir)
     monthly = monthly_of(spark, source_dir)
     run = fresh_run_id()
-    chosen = sinks.write_table(universe(forecasts, monthly), output_dir, "holdings", run_id=run)
+    keep = sinks.write_table if sinks.resolve_output_dir(spark, output_dir) else (
+        lambda df, *_, **__: materialize(df))
+    chosen = keep(universe(forecasts, monthly), output_dir, "holdings", run_id=run)
     positions = pf.position_growth(chosen.select("model", "portfolio", "evaluation_year",
                                                  "fundno"), monthly)
-    curves = sinks.write_table(pf.portfolio_equity(positions), output_dir, "equity_curves",
-                               run_id=run)
-    bench = sinks.write_table(benchmark_curve(prices_of(spark, source_dir)), output_dir,
-                              "benchmark_curve", run_id=run)
+    curves = keep(pf.portfolio_equity(positions), output_dir, "equity_curves", run_id=run)
+    bench = keep(benchmark_curve(prices_of(spark, source_dir)), output_dir, "benchmark_curve",
+                 run_id=run)
     metrics = metrics_table(curves, bench, factors_of(spark, source_dir))
     return sinks.write_table(metrics, output_dir, "portfolio_metrics", run_id=run)

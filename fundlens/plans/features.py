@@ -45,15 +45,19 @@ def fund_month_table(monthly: DataFrame, factors: DataFrame, reports: DataFrame,
     """Per fund-month: factors, excess return, rolling fit, realised alpha,
     flow and value added, computed over one fund partitioning.
 
-    Reports are gathered per fund and joined on the fund alone, so the
-    monthly rows are shuffled exactly once (by fund) for every window here.
+    Reports are gathered per fund and joined on the fund alone after the
+    windows, so the monthly rows are shuffled exactly once (by fund).
     """
-    rows = (roll_ops.attach_factors(monthly, factors)
-            .join(roll_ops.reports_by_fund(reports), FUND, "left"))
+    rows = roll_ops.attach_factors(monthly, factors)
     fitted = roll_ops.rolling_factor_ols(rows, window=window, min_obs=min_obs)
     alpha = roll_ops.with_realized_alpha(fitted)
-    with_flow = flow_ops.with_flows(alpha)
-    return roll_ops.with_value_added(with_flow).withColumn("year", F.year(DATE).cast("int"))
+    with_flow = flow_ops.with_flows(alpha).withColumn(
+        "_prev_mtna", F.lag("mtna").over(Window.partitionBy(FUND).orderBy(DATE)))
+    # The fund's reports join after the windows, on the fund alone: the
+    # monthly side is already partitioned by fund, and the sliding frames
+    # never buffer the report arrays.
+    with_reports = with_flow.join(roll_ops.reports_by_fund(reports), FUND, "left")
+    return roll_ops.with_value_added(with_reports).withColumn("year", F.year(DATE).cast("int"))
 
 
 def annual_measures(table: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -183,10 +187,11 @@ def december_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _value_added_table(spark: SparkSession, source_dir: str) -> DataFrame:
     inputs = load_inputs(spark, source_dir)
-    rows = (roll_ops.attach_factors(inputs.monthly, inputs.factors)
-            .join(roll_ops.reports_by_fund(inputs.reports), FUND, "left"))
-    alpha = roll_ops.with_realized_alpha(roll_ops.rolling_factor_ols(rows))
-    return roll_ops.with_value_added(alpha)
+    rows = roll_ops.attach_factors(inputs.monthly, inputs.factors)
+    alpha = roll_ops.with_realized_alpha(roll_ops.rolling_factor_ols(rows)).withColumn(
+        "_prev_mtna", F.lag("mtna").over(Window.partitionBy(FUND).orderBy(DATE)))
+    return roll_ops.with_value_added(
+        alpha.join(roll_ops.reports_by_fund(inputs.reports), FUND, "left"))
 
 
 def monthly_value_added(spark: SparkSession, source_dir: str) -> DataFrame:

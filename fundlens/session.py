@@ -71,3 +71,4 @@ def materialize(df):
     path = f"{root.rstrip('/')}/fundlens-tables/{fresh_run_id()}"
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
