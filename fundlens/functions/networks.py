@@ -1,0 +1,290 @@
+"""NumPy kernels of the small regression networks, run inside Spark tasks.
+
+A network is described by a plain ``spec`` dict and its state is a dict of
+named arrays (parameters plus optimiser accumulators), flattened to one
+vector for transport. Two architectures:
+
+* ``dense``: tanh hidden layers, inverted dropout on the inputs and on each
+  hidden layer, L1 and L2 penalties on the weights, linear output; the
+  target is standardised with training moments. Trained by ADADELTA.
+* ``lstm``: LSTM layers over a sequence of length one, dropout on the input
+  and after each layer, L2 penalty on the layer kernels, dense output.
+  With zero initial state the cell is ``h = sig(o) * tanh(sig(i) * tanh(g))``:
+  the forget gate and the recurrent kernels never reach the output and are
+  not carried. Trained by Adam with each gradient clipped to norm 1.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+ADADELTA_RHO = 0.99
+ADADELTA_EPS = 1e-8
+ADAM_B1, ADAM_B2, ADAM_EPS = 0.9, 0.999, 1e-7
+CLIP_NORM = 1.0
+
+
+def param_shapes(spec: dict, n_in: int) -> list[tuple[str, tuple]]:
+    shapes = []
+    if spec["arch"] == "dense":
+        sizes = [n_in, *spec["hidden"], 1]
+        for k in range(len(sizes) - 1):
+            shapes += [(f"W{k}", (sizes[k], sizes[k + 1])), (f"b{k}", (sizes[k + 1],))]
+    else:
+        prev, u = n_in, int(spec["units"])
+        for k in range(int(spec["layers"])):
+            shapes += [(f"W{k}", (prev, 3 * u)), (f"b{k}", (3 * u,))]
+            prev = u
+        shapes += [("Wout", (u, 1)), ("bout", (1,))]
+    return shapes
+
+
+def layout(spec: dict, n_in: int):
+    """Offsets of the parameters in the flat state, and the parameter count.
+
+    The state vector is ``[parameters | slot 1 | slot 2 | step]``: two
+    optimiser accumulators per parameter (ADADELTA's squared gradients and
+    steps, or Adam's moments) and, for Adam, the step counter.
+    """
+    out, pos = [], 0
+    for name, shape in param_shapes(spec, n_in):
+        size = int(np.prod(shape))
+        out.append((name, shape, pos, size))
+        pos += size
+    return out, pos
+
+
+def state_size(spec: dict, n_in: int) -> int:
+    _, p = layout(spec, n_in)
+    return 3 * p + (0 if spec["arch"] == "dense" else 1)
+
+
+def views(vector: np.ndarray, spec: dict, n_in: int) -> dict:
+    """Named parameter arrays as views into the state vector."""
+    entries, _ = layout(spec, n_in)
+    return {name: vector[pos:pos + size].reshape(shape) for name, shape, pos, size in entries}
+
+
+def penalty_mask(spec: dict, n_in: int) -> np.ndarray:
+    """1 on the penalised weights: all kernels (dense) or the layer kernels (LSTM)."""
+    entries, p = layout(spec, n_in)
+    mask = np.zeros(p)
+    for name, _, pos, size in entries:
+        if name.startswith("W") and (spec["arch"] == "dense" or name != "Wout"):
+            mask[pos:pos + size] = 1.0
+    return mask
+
+
+def init_state(spec: dict, n_in: int, seed: int) -> np.ndarray:
+    """Glorot-uniform kernels, zero biases, zero optimiser accumulators."""
+    rng = np.random.default_rng(seed)
+    vector = np.zeros(state_size(spec, n_in))
+    for name, shape, pos, size in layout(spec, n_in)[0]:
+        if name.startswith("W"):
+            limit = np.sqrt(6.0 / (shape[0] + shape[1]))
+            vector[pos:pos + size] = rng.uniform(-limit, limit, size=size)
+    return vector
+
+
+def _sigmoid(a):
+    return 0.5 * (1.0 + np.tanh(0.5 * a))
+
+
+def _dropout(x, rate, rng):
+    if rng is None or rate <= 0:
+        return x, None
+    mask = (rng.random(x.shape) >= rate) / (1.0 - rate)
+    return x * mask, mask
+
+
+def forward(spec: dict, state: dict, x: np.ndarray, rng=None):
+    """Network output for rows ``x``; with ``rng`` dropout is applied (training)."""
+    h, in_mask = _dropout(x, spec.get("input_dropout", 0.0), rng)
+    cache = {"in_mask": in_mask, "layers": []}
+    if spec["arch"] == "dense":
+        rates = list(spec.get("hidden_dropout", [0.0] * len(spec["hidden"])))
+        for k in range(len(spec["hidden"])):
+            a = np.tanh(h @ state[f"W{k}"] + state[f"b{k}"])
+            out, mask = _dropout(a, rates[k], rng)
+            cache["layers"].append((h, a, mask))
+            h = out
+        last = len(spec["hidden"])
+        cache["top"] = h
+        return (h @ state[f"W{last}"] + state[f"b{last}"])[:, 0], cache
+    u = int(spec["units"])
+    for k in range(int(spec["layers"])):
+        z = h @ state[f"W{k}"] + state[f"b{k}"]
+        i, g, o = _sigmoid(z[:, :u]), np.tanh(z[:, u:2 * u]), _sigmoid(z[:, 2 * u:])
+        c = np.tanh(i * g)
+        a = o * c
+        out, mask = _dropout(a, spec.get("hidden_dropout", 0.0), rng)
+        cache["layers"].append((h, i, g, o, c, mask))
+        h = out
+    cache["top"] = h
+    return (h @ state["Wout"] + state["bout"])[:, 0], cache
+
+
+def backward(spec: dict, state: dict, cache: dict, dout: np.ndarray) -> dict:
+    """Gradients of the loss given its derivative ``dout`` with respect to the output."""
+    grads = {}
+    d = dout[:, None]
+    top = cache["top"]
+    if spec["arch"] == "dense":
+        last = len(spec["hidden"])
+        grads[f"W{last}"] = top.T @ d
+        grads[f"b{last}"] = d.sum(axis=0)
+        dh = d @ state[f"W{last}"].T
+        for k in reversed(range(last)):
+            h_in, a, mask = cache["layers"][k]
+            if mask is not None:
+                dh = dh * mask
+            dz = dh * (1.0 - a * a)
+            grads[f"W{k}"] = h_in.T @ dz
+            grads[f"b{k}"] = dz.sum(axis=0)
+            dh = dz @ state[f"W{k}"].T
+        return grads
+    grads["Wout"] = top.T @ d
+    grads["bout"] = d.sum(axis=0)
+    dh = d @ state["Wout"].T
+    for k in reversed(range(int(spec["layers"]))):
+        h_in, i, g, o, c, mask = cache["layers"][k]
+        if mask is not None:
+            dh = dh * mask
+        do = dh * c * o * (1.0 - o)
+        dcell = dh * o * (1.0 - c * c)
+        di = dcell * g * i * (1.0 - i)
+        dg = dcell * i * (1.0 - g * g)
+        dz = np.concatenate([di, dg, do], axis=1)
+        grads[f"W{k}"] = h_in.T @ dz
+        grads[f"b{k}"] = dz.sum(axis=0)
+        dh = dz @ state[f"W{k}"].T
+    return grads
+
+
+def flat_gradient(spec: dict, grads: dict, n_in: int) -> np.ndarray:
+    entries, p = layout(spec, n_in)
+    flat = np.empty(p)
+    for name, _, pos, size in entries:
+        flat[pos:pos + size] = grads[name].ravel()
+    return flat
+
+
+def apply_step(spec: dict, vector: np.ndarray, grad: np.ndarray, n_in: int,
+               mask: np.ndarray) -> None:
+    """Penalties plus one optimiser step, in place on the flat state."""
+    entries, p = layout(spec, n_in)
+    w, s1, s2 = vector[:p], vector[p:2 * p], vector[2 * p:3 * p]
+    if spec["arch"] == "dense":
+        grad = grad + mask * (spec.get("l1", 0.0) * np.sign(w) + spec.get("l2", 0.0) * w)
+        s1 *= ADADELTA_RHO
+        s1 += (1 - ADADELTA_RHO) * grad * grad
+        step = -np.sqrt(s2 + ADADELTA_EPS) / np.sqrt(s1 + ADADELTA_EPS) * grad
+        s2 *= ADADELTA_RHO
+        s2 += (1 - ADADELTA_RHO) * step * step
+        w += step
+        return
+    grad = grad + mask * (2.0 * spec.get("weight_decay", 0.0) * w)
+    for _, _, pos, size in entries:
+        g = grad[pos:pos + size]
+        norm = np.sqrt(g @ g)
+        if norm > CLIP_NORM:
+            g *= CLIP_NORM / norm
+    vector[3 * p] += 1.0
+    t = vector[3 * p]
+    lr = spec["learning_rate"] * np.sqrt(1 - ADAM_B2 ** t) / (1 - ADAM_B1 ** t)
+    s1 *= ADAM_B1
+    s1 += (1 - ADAM_B1) * grad
+    s2 *= ADAM_B2
+    s2 += (1 - ADAM_B2) * grad * grad
+    w -= lr * s1 / (np.sqrt(s2) + ADAM_EPS)
+
+
+def train_pass(spec: dict, vector: np.ndarray, x: np.ndarray, y: np.ndarray,
+               rng) -> np.ndarray:
+    """One shuffled pass of mini-batch updates over ``(x, y)``; returns the new state."""
+    vector = np.array(vector, dtype=float)
+    n_in = x.shape[1]
+    params = views(vector, spec, n_in)
+    mask = penalty_mask(spec, n_in)
+    y = (y - spec.get("y_mean", 0.0)) / spec.get("y_scale", 1.0)
+    batch = int(spec.get("batch_size", 32))
+    order = rng.permutation(len(y))
+    for start in range(0, len(order), batch):
+        rows = order[start:start + batch]
+        pred, cache = forward(spec, params, x[rows], rng)
+        grads = backward(spec, params, cache, 2.0 * (pred - y[rows]) / len(rows))
+        apply_step(spec, vector, flat_gradient(spec, grads, n_in), n_in, mask)
+    return vector
+
+
+def predict(spec: dict, vector: np.ndarray, x: np.ndarray) -> np.ndarray:
+    out, _ = forward(spec, views(np.asarray(vector, dtype=float), spec, x.shape[1]), x)
+    return spec.get("y_mean", 0.0) + spec.get("y_scale", 1.0) * out
+
+
+def stack_key(spec: dict):
+    """Dense specs sharing this key train together as one stacked tensor pass."""
+    if spec["arch"] != "dense":
+        return None
+    return (tuple(spec["hidden"]), tuple(spec["train_years"]), int(spec.get("batch_size", 32)),
+            int(spec["seed"]))
+
+
+def train_pass_stacked(specs: list[dict], vectors: list, x: np.ndarray, y: np.ndarray,
+                       rng) -> list[np.ndarray]:
+    """One pass of :func:`train_pass` for dense specs of one shape, batched over specs.
+
+    The specs see the same shuffled row order (one seed) and differ in
+    penalties, dropout rates and target scaling; every layer is one batched
+    matrix product over the stack, so the per-step overhead is paid once.
+    """
+    k_count, n_in = len(specs), x.shape[1]
+    spec0 = specs[0]
+    entries, p = layout(spec0, n_in)
+    state = np.array([np.asarray(v, dtype=float) for v in vectors])
+    params = {name: state[:, pos:pos + size].reshape(k_count, *shape)
+              for name, shape, pos, size in entries}
+    mask = penalty_mask(spec0, n_in)[None, :]
+    l1 = np.array([s.get("l1", 0.0) for s in specs])[:, None]
+    l2 = np.array([s.get("l2", 0.0) for s in specs])[:, None]
+    depth = len(spec0["hidden"])
+    rate_in = np.array([s.get("input_dropout", 0.0) for s in specs])[:, None, None]
+    rate_hid = [np.array([s.get("hidden_dropout", [0.0] * depth)[k] for s in specs])[:, None, None]
+                for k in range(depth)]
+    targets = np.array([(y - s.get("y_mean", 0.0)) / s.get("y_scale", 1.0) for s in specs])
+    batch = int(spec0.get("batch_size", 32))
+    order = rng.permutation(len(y))
+    w, s1, s2 = state[:, :p], state[:, p:2 * p], state[:, 2 * p:3 * p]
+    grad = np.empty((k_count, p))
+    for start in range(0, len(order), batch):
+        rows = order[start:start + batch]
+        h = np.broadcast_to(x[rows], (k_count, len(rows), n_in))
+        if np.any(rate_in > 0):
+            h = h * ((rng.random(h.shape) >= rate_in) / (1.0 - rate_in))
+        layers = []
+        for k in range(depth):
+            a = np.tanh(h @ params[f"W{k}"] + params[f"b{k}"][:, None, :])
+            m = (rng.random(a.shape) >= rate_hid[k]) / (1.0 - rate_hid[k])
+            layers.append((h, a, m))
+            h = a * m
+        out = (h @ params[f"W{depth}"])[:, :, 0] + params[f"b{depth}"]
+        d = 2.0 * (out - targets[:, rows]) / len(rows)
+        grads = {f"W{depth}": np.einsum("kbh,kb->kh", h, d)[:, :, None],
+                 f"b{depth}": d.sum(axis=1, keepdims=True)}
+        dh = d[:, :, None] * params[f"W{depth}"][:, None, :, 0]
+        for k in reversed(range(depth)):
+            h_in, a, m = layers[k]
+            dz = dh * m * (1.0 - a * a)
+            grads[f"W{k}"] = np.transpose(h_in, (0, 2, 1)) @ dz
+            grads[f"b{k}"] = dz.sum(axis=1)
+            dh = dz @ np.transpose(params[f"W{k}"], (0, 2, 1))
+        for name, _, pos, size in entries:
+            grad[:, pos:pos + size] = grads[name].reshape(k_count, size)
+        g = grad + mask * (l1 * np.sign(w) + l2 * w)
+        s1 *= ADADELTA_RHO
+        s1 += (1 - ADADELTA_RHO) * g * g
+        step = -np.sqrt(s2 + ADADELTA_EPS) / np.sqrt(s1 + ADADELTA_EPS) * g
+        s2 *= ADADELTA_RHO
+        s2 += (1 - ADADELTA_RHO) * step * step
+        w += step
+    return [state[i] for i in range(k_count)]

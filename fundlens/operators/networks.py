@@ -1,0 +1,271 @@
+"""Data-parallel training and scoring of many small networks at once.
+
+Every network to train (one hyper-parameter trial of one fold, or one seed
+of a refit) is a *spec*: architecture, penalties, optimiser settings, seed,
+and the years it trains and validates on. All specs train together:
+
+* the rows are laid out once as ``data partitions x spec groups``: each row
+  is copied to every spec group (a handful) and spread over data partitions
+  by a hash, so a task holds one slice of the data for one group of specs;
+* each epoch is one ``mapInPandas`` job: a task runs one shuffled pass of
+  mini-batch updates over its slice for every spec of its group, starting
+  from the broadcast state, and scores the incoming state on its validation
+  rows;
+* states (weights and optimiser accumulators) travel as raw float64 bytes
+  and are averaged per spec, weighted by training rows, in one grouped
+  step over the few task outputs of each spec; only the model-sized
+  averages reach the driver, which keeps the early-stopping
+  bookkeeping and broadcasts the next states.
+
+With one data partition this is plain mini-batch training; with many it is
+model averaging per epoch. Nothing but states and scores leaves the tasks,
+and an executor lost mid-epoch costs one recomputed epoch.
+"""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark import StorageLevel
+
+from fundlens.functions import networks as nn
+from fundlens.functions.shipping import ship_by_value
+
+ROWS_PER_TASK = 20000
+STOP_TOLERANCE = 1e-3
+
+
+def target_scale(data: DataFrame, target: str) -> dict[int, tuple[float, float, float]]:
+    """Per year ``(n, sum y, sum y^2)`` of the target: one small aggregate."""
+    rows = data.groupBy("year").agg(F.count(F.lit(1)).alias("n"), F.sum(target).alias("s"),
+                                    F.sum(F.col(target) * F.col(target)).alias("ss")).collect()
+    return {r.year: (float(r.n), float(r.s), float(r.ss)) for r in rows}
+
+
+def standardise_target(spec: dict, moments: dict) -> dict:
+    """Attach the training years' target mean and deviation to a dense spec."""
+    if spec["arch"] != "dense":
+        return spec
+    n = sum(moments[y][0] for y in spec["train_years"] if y in moments)
+    s = sum(moments[y][1] for y in spec["train_years"] if y in moments)
+    ss = sum(moments[y][2] for y in spec["train_years"] if y in moments)
+    mean = s / n if n else 0.0
+    var = ss / n - mean * mean if n else 1.0
+    return {**spec, "y_mean": mean, "y_scale": math.sqrt(var) if var > 0 else 1.0}
+
+
+def layout_rows(data: DataFrame, features: list[str], target: str, n_groups: int,
+                n_rows: int, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Rows copied to each spec group and hashed over data slices, kept cached.
+
+    Each (group, slice) is one range of ``_slot``, so range partitioning gives
+    it its own task instead of leaving hash collisions to pile groups up.
+    """
+    parts = max(1, math.ceil(n_rows / rows_per_task))
+    laid = (data.select("crsp_fundno", "caldt", "year", target, *features)
+            .withColumn("_d", F.pmod(F.xxhash64("crsp_fundno", "caldt"), F.lit(parts)))
+            .withColumn("_g", F.explode(F.sequence(F.lit(0), F.lit(n_groups - 1))))
+            .withColumn("_slot", F.col("_g") * F.lit(parts) + F.col("_d"))
+            .repartitionByRange(parts * n_groups, "_slot"))
+    return laid.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _epoch_function(group_states, specs_by_group, features, target, epoch):
+    n_in = len(features)
+
+    def run(batches):
+        from pyspark import TaskContext
+
+        frames = list(batches)
+        if not frames:
+            return
+        pdf = pd.concat(frames, ignore_index=True)
+        if pdf.empty:
+            return
+        part = TaskContext.get().partitionId()
+        for g, rows in pdf.groupby("_g"):
+            rows = rows.sort_values(["crsp_fundno", "caldt"])
+            x = rows[features].to_numpy(float)
+            y = rows[target].to_numpy(float)
+            years = rows["year"].to_numpy()
+            states = group_states[int(g)].value
+            out, stacks = [], {}
+            for spec in specs_by_group[int(g)]:
+                if spec["spec_id"] in states:
+                    key = nn.stack_key(spec) or ("single", spec["spec_id"])
+                    stacks.setdefault(key, []).append(spec)
+            for key, members in stacks.items():
+                fit = np.isin(years, members[0]["train_years"])
+                rng = np.random.default_rng([int(members[0]["seed"]), epoch, part, int(g)])
+                trained = [s for s in members if states[s["spec_id"]][1]]
+                new_states = {}
+                if trained and fit.any():
+                    vectors = [states[s["spec_id"]][0] for s in trained]
+                    if key[0] == "single":
+                        fitted = [nn.train_pass(trained[0], vectors[0], x[fit], y[fit], rng)]
+                    else:
+                        fitted = nn.train_pass_stacked(trained, vectors, x[fit], y[fit], rng)
+                    new_states = {s["spec_id"]: v for s, v in zip(trained, fitted)}
+                for spec in members:
+                    sid = spec["spec_id"]
+                    state, train = states[sid]
+                    valid = np.isin(years, spec["valid_years"])
+                    sse, nv = 0.0, float(valid.sum())
+                    if nv:
+                        err = nn.predict(spec, state, x[valid]) - y[valid]
+                        sse = float(err @ err)
+                    n_fit = float(fit.sum()) if sid in new_states else 0.0
+                    if n_fit or nv:
+                        # Evaluation-only states are never read back; unit weight keeps
+                        # the average defined.
+                        weight = n_fit if train else 1.0
+                        vec = new_states.get(sid, state)
+                        out.append((sid, n_fit, weight, np.asarray(vec, dtype="<f8").tobytes(), sse,
+                                    nv))
+            if out:
+                yield pd.DataFrame(out, columns=["spec_id", "n", "w", "state", "sse", "nv"])
+
+    return run
+
+
+def _average_states(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Row-weighted mean state of one spec over the tasks that trained it."""
+    states = np.stack([np.frombuffer(b, dtype="<f8") for b in pdf["state"]])
+    w = pdf["w"].to_numpy(float)
+    mean = (w[:, None] * states).sum(axis=0) / w.sum()
+    return pd.DataFrame({"spec_id": [int(pdf["spec_id"].iloc[0])], "n": [pdf["n"].sum()],
+                         "w": [w.sum()], "state": [mean.astype("<f8").tobytes()],
+                         "sse": [pdf["sse"].sum()], "nv": [pdf["nv"].sum()]})
+
+
+def train_specs(data: DataFrame, specs: list[dict], features: list[str], target: str,
+                n_groups: int | None = None) -> dict[int, dict]:
+    """Train every spec; return per spec id its final parameters and validation record.
+
+    Specs carry ``spec_id``, ``seed``, ``epochs``, ``train_years``,
+    ``valid_years`` and, to stop early on validation error, ``patience``.
+    A spec with validation years keeps the state of its best validation
+    epoch, as early stopping with best-model restore does.
+    """
+    ship_by_value(nn.__name__)
+    ship_by_value(__name__)
+    spark = data.sparkSession
+    sc = spark.sparkContext
+    n_in = len(features)
+    moments = target_scale(data, target)
+    specs = [standardise_target(s, moments) for s in specs]
+    n_rows = int(sum(m[0] for m in moments.values()))
+    groups = n_groups or max(1, min(len(specs), sc.defaultParallelism))
+    by_group = {g: [s for i, s in enumerate(specs) if i % groups == g] for g in range(groups)}
+    laid = layout_rows(data, features, target, groups, n_rows)
+    record = {s["spec_id"]: {"spec": s, "state": nn.init_state(s, n_in, int(s["seed"])),
+                             "best": None, "best_state": None, "best_epoch": 0, "since": 0,
+                             "done": False, "history": []} for s in specs}
+    schema = "spec_id int, n double, w double, state binary, sse double, nv double"
+    max_epochs = max(int(s["epochs"]) for s in specs)
+    try:
+        for epoch in range(max_epochs + 1):
+            live = {}
+            for sid, r in record.items():
+                if r["done"]:
+                    continue
+                train = epoch < int(r["spec"]["epochs"])
+                if train or r["spec"]["valid_years"]:
+                    live[sid] = (r["state"], train)
+                if not train:
+                    r["done"] = True
+            if not live:
+                break
+            group_states = [sc.broadcast({s["spec_id"]: live[s["spec_id"]]
+                                          for s in by_group[g] if s["spec_id"] in live})
+                            for g in range(groups)]
+            fn = _epoch_function(group_states, by_group, features, target, epoch)
+            out = laid.mapInPandas(fn, schema)
+            agg = out.groupBy("spec_id").applyInPandas(_average_states, schema).collect()
+            for b in group_states:
+                b.destroy()
+            for row in agg:
+                r = record[row.spec_id]
+                if row.nv:
+                    mse = row.sse / row.nv
+                    r["history"].append(mse)
+                    if r["best"] is None or mse < r["best"] * (1 - STOP_TOLERANCE):
+                        r["best"], r["best_state"], r["best_epoch"], r["since"] = (
+                            mse, live[row.spec_id][0], epoch, 0)
+                    else:
+                        r["since"] += 1
+                        patience = r["spec"].get("patience")
+                        if patience is not None and r["since"] >= patience:
+                            r["done"] = True
+                if live[row.spec_id][1] and row.n:
+                    r["state"] = np.frombuffer(row.state, dtype="<f8").copy()
+    finally:
+        laid.unpersist()
+    results = {}
+    for sid, r in record.items():
+        final = r["best_state"] if r["best_state"] is not None else r["state"]
+        results[sid] = {"spec": r["spec"], "state": final, "val_mse": r["best"],
+                        "best_epoch": r["best_epoch"], "history": r["history"]}
+    return results
+
+
+class NetworkScorer:
+    """Scores rows with one trained network: a pandas UDF over the feature columns.
+
+    The state is model-sized and travels inside the UDF closure. ``transform``
+    adds ``prediction`` like an MLlib model, so explanation jobs can score
+    networks and MLlib models the same way.
+    """
+
+    def __init__(self, spec: dict, state_vector, features: list[str]):
+        self.spec, self.features = spec, list(features)
+        self.state = np.asarray(state_vector, dtype=float)
+
+    def column(self):
+        ship_by_value(nn.__name__)
+        spec, vec, n_in = self.spec, self.state, len(self.features)
+
+        @F.pandas_udf("double")
+        def score(rows: pd.DataFrame) -> pd.Series:
+            return pd.Series(nn.predict(spec, vec, rows.to_numpy(float)))
+
+        return score(F.struct(*[F.col(f) for f in self.features]))
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        return df.withColumn("prediction", self.column())
+
+
+def score_members(rows: DataFrame, members: dict[int, list[tuple[int, dict, np.ndarray]]],
+                  features: list[str]) -> DataFrame:
+    """Each member network's prediction for the rows of its evaluation year.
+
+    ``members`` maps a year to ``(member, spec, state)`` triples; the model
+    table is small and travels with the task. Returns ``evaluation_year,
+    crsp_fundno, caldt, member, prediction``.
+    """
+    ship_by_value(nn.__name__)
+    n_in = len(features)
+    models = {int(y): [(int(m), s, np.asarray(v, dtype=float)) for m, s, v in ms]
+              for y, ms in members.items()}
+
+    def run(batches):
+        for pdf in batches:
+            out = []
+            for year, part in pdf.groupby("year"):
+                x = part[features].to_numpy(float)
+                for member, spec, vec in models.get(int(year), []):
+                    pred = nn.predict(spec, vec, x)
+                    out.append(pd.DataFrame({
+                        "evaluation_year": int(year), "crsp_fundno": part["crsp_fundno"].values,
+                        "caldt": part["caldt"].values, "member": member, "prediction": pred}))
+            if out:
+                yield pd.concat(out, ignore_index=True)
+
+    schema = ("evaluation_year int, crsp_fundno bigint, caldt date, member int, "
+              "prediction double")
+    return (rows.where(F.col("year").isin(list(models)))
+            .select("crsp_fundno", "caldt", "year", *features).mapInPandas(run, schema))

@@ -1,0 +1,261 @@
+"""Walk-forward forecasts by small neural networks, trained data-parallel on Spark.
+
+Two families predict next-year alpha from the standardised lagged
+predictors, each evaluation year training on earlier years only:
+
+* a tanh feed-forward network with input and hidden dropout and L1 and L2
+  penalties, tuned over a grid on validation years with early stopping, then
+  refitted on all earlier years with five seeds whose forecasts are averaged;
+* an LSTM over a sequence of length one, tuned by a seeded search within
+  parameter bounds, refitted on all earlier years.
+
+All trials of all folds train in one set of epoch jobs
+(:mod:`fundlens.operators.networks`); so do all refits.
+"""
+
+from __future__ import annotations
+
+import itertools
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fundlens.operators import networks as nets
+from fundlens.operators.panel import FEATURES, TARGET
+from fundlens.plans.forecasting import (EVALUATION_YEARS, FAMILIES, run_folds, split_years,
+                                        standardized_panel)
+from fundlens.sources import sinks
+
+# Feed-forward grid: hidden layers, L1, L2, input dropout, and three hidden
+# dropout sets per depth (only sets matching the depth combine).
+FEEDFORWARD_GRID = {
+    "hidden": [[32], [32, 16], [32, 16, 8]],
+    "l1": [1e-4, 1e-3],
+    "l2": [1e-4, 1e-3],
+    "input_dropout": [0.0, 0.05, 0.1],
+    "hidden_dropout": [[0.2], [0.4], [0.5],
+                       [0.2, 0.2], [0.3, 0.2], [0.5, 0.5],
+                       [0.2, 0.2, 0.2], [0.3, 0.2, 0.1], [0.4, 0.4, 0.4]],
+}
+FEEDFORWARD_EPOCHS = 50
+FEEDFORWARD_PATIENCE = 10
+FEEDFORWARD_BATCH = 32
+GRID_SEED = 4101
+ENSEMBLE_SEEDS = [4101, 4102, 4103, 4104, 4105]
+# Parameters of the last-window refit used for explanation.
+FEEDFORWARD_FINAL = {"hidden": [32, 16], "l1": 1e-3, "l2": 1e-4, "input_dropout": 0.1,
+                     "hidden_dropout": [0.3, 0.2]}
+
+# LSTM search bounds: learning rate, layers, units, input and hidden dropout,
+# batch size, kernel weight decay and epochs; 25 trials.
+LSTM_BOUNDS = {"learning_rate": (0.001, 0.01), "layers": (1, 2), "units": (32, 128),
+               "input_dropout": (0.0, 0.3), "hidden_dropout": (0.1, 0.5),
+               "batch_size": (32, 64), "weight_decay": (1e-5, 1e-3), "epochs": (10, 50)}
+LSTM_TRIALS = 25
+LSTM_PATIENCE = 3
+LSTM_SEED = 4101
+LSTM_FINAL = {"learning_rate": 0.00983, "layers": 2, "units": 81, "input_dropout": 0.07,
+              "hidden_dropout": 0.33, "batch_size": 32, "weight_decay": 0.0003894,
+              "epochs": 46}
+LAST_YEAR = EVALUATION_YEARS[-1]
+
+
+def feedforward_trials(grid: dict = FEEDFORWARD_GRID) -> list[dict]:
+    """Grid trials in which the hidden dropout set matches the number of layers."""
+    trials = []
+    for hidden, l1, l2, drop_in, drop_hid in itertools.product(
+            grid["hidden"], grid["l1"], grid["l2"], grid["input_dropout"],
+            grid["hidden_dropout"]):
+        if len(drop_hid) == len(hidden):
+            trials.append({"hidden": list(hidden), "l1": l1, "l2": l2,
+                           "input_dropout": drop_in, "hidden_dropout": list(drop_hid)})
+    return trials
+
+
+def lstm_trials(n: int = LSTM_TRIALS, bounds: dict = LSTM_BOUNDS,
+                seed: int = LSTM_SEED) -> list[dict]:
+    """``n`` seeded draws within the bounds: uniform reals, uniform integers."""
+    rng = np.random.default_rng(seed)
+    trials = []
+    for _ in range(n):
+        trials.append({
+            "learning_rate": float(rng.uniform(*bounds["learning_rate"])),
+            "layers": int(rng.integers(bounds["layers"][0], bounds["layers"][1] + 1)),
+            "units": int(rng.integers(bounds["units"][0], bounds["units"][1] + 1)),
+            "input_dropout": float(rng.uniform(*bounds["input_dropout"])),
+            "hidden_dropout": float(rng.uniform(*bounds["hidden_dropout"])),
+            "batch_size": int(bounds["batch_size"][int(rng.random() > 0.5)]),
+            "weight_decay": float(rng.uniform(*bounds["weight_decay"])),
+            "epochs": int(rng.integers(bounds["epochs"][0], bounds["epochs"][1] + 1)),
+        })
+    return trials
+
+
+def dense_spec(params: dict, seed: int, train_years, valid_years=(),
+               patience=None) -> dict:
+    return {"arch": "dense", **params, "batch_size": FEEDFORWARD_BATCH,
+            "epochs": FEEDFORWARD_EPOCHS, "seed": seed, "patience": patience,
+            "train_years": list(train_years), "valid_years": list(valid_years)}
+
+
+def lstm_spec(params: dict, seed: int, train_years, valid_years=(), patience=None) -> dict:
+    return {"arch": "lstm", **params, "seed": seed, "patience": patience,
+            "train_years": list(train_years), "valid_years": list(valid_years)}
+
+
+def panel_years(panel: DataFrame) -> list[int]:
+    return sorted(r.year for r in panel.select("year").distinct().collect())
+
+
+def tune(panel: DataFrame, family: str, years_to_forecast: list[int],
+         trials: list[dict] | None = None) -> list[dict]:
+    """Validation MSE of every trial of every fold, all trained together.
+
+    Returns one record per (evaluation year, trial): ``evaluation_year,
+    trial_id, params, validation_mse, best_epoch``.
+    """
+    years = panel_years(panel)
+    if family == "feedforward":
+        trials = trials or feedforward_trials()
+        build, seed, patience = dense_spec, GRID_SEED, FEEDFORWARD_PATIENCE
+    else:
+        trials = trials or lstm_trials()
+        build, seed, patience = lstm_spec, LSTM_SEED, LSTM_PATIENCE
+    specs, keys = [], {}
+    for y in years_to_forecast:
+        train, valid = split_years(years, y)
+        if y not in years or not train or not valid:
+            continue
+        for t, params in enumerate(trials):
+            spec = build(params, seed, train, valid, patience)
+            spec["spec_id"] = len(specs)
+            keys[spec["spec_id"]] = (y, t, params)
+            specs.append(spec)
+    if not specs:
+        return []
+    fitted = nets.train_specs(panel, specs, FEATURES, TARGET)
+    out = []
+    for sid, (y, t, params) in keys.items():
+        r = fitted[sid]
+        out.append({"evaluation_year": y, "trial_id": t, "params": params,
+                    "validation_mse": r["val_mse"], "best_epoch": r["best_epoch"]})
+    return out
+
+
+def winners(records: list[dict]) -> dict[int, dict]:
+    """Lowest validation MSE per evaluation year; the first trial wins ties."""
+    best = {}
+    for r in sorted(records, key=lambda r: (r["evaluation_year"], r["trial_id"])):
+        if r["validation_mse"] is None or not np.isfinite(r["validation_mse"]):
+            continue
+        cur = best.get(r["evaluation_year"])
+        if cur is None or r["validation_mse"] < cur["validation_mse"]:
+            best[r["evaluation_year"]] = r
+    return best
+
+
+def refit_members(panel: DataFrame, family: str, chosen: dict[int, dict]):
+    """Refit each year's chosen parameters on all earlier years; one or five seeds."""
+    years = panel_years(panel)
+    specs, keys = [], {}
+    for y, rec in chosen.items():
+        earlier = [v for v in years if v < y]
+        seeds = ENSEMBLE_SEEDS if family == "feedforward" else [LSTM_SEED]
+        for seed in seeds:
+            spec = (dense_spec(rec["params"], seed, earlier) if family == "feedforward"
+                    else lstm_spec(rec["params"], seed, earlier))
+            spec["spec_id"] = len(specs)
+            keys[spec["spec_id"]] = (y, seed)
+            specs.append(spec)
+    if not specs:
+        return {}
+    fitted = nets.train_specs(panel, specs, FEATURES, TARGET)
+    members: dict[int, list] = {}
+    for sid, (y, seed) in keys.items():
+        members.setdefault(y, []).append((seed, fitted[sid]["spec"], fitted[sid]["state"]))
+    return members
+
+
+def member_predictions(spark: SparkSession, source_dir: str, family: str,
+                       years: list[int] = EVALUATION_YEARS) -> DataFrame:
+    """Every refitted member's forecast for the rows of its evaluation year."""
+    panel = standardized_panel(spark, source_dir)
+    members = refit_members(panel, family, winners(tune(panel, family, years)))
+    if not members:
+        return spark.createDataFrame([], "evaluation_year int, crsp_fundno bigint, caldt date, "
+                                         "member int, prediction double")
+    return nets.score_members(panel, members, FEATURES)
+
+
+def ensemble(members: DataFrame) -> DataFrame:
+    """Mean forecast over members per fund-year row, with member count and spread."""
+    return members.groupBy("evaluation_year", "crsp_fundno", "caldt").agg(
+        F.avg("prediction").alias("predicted_alpha"),
+        F.count(F.lit(1)).alias("members"),
+        F.stddev_samp("prediction").alias("member_sd"))
+
+
+def _pending(spark, name: str, years, output_dir) -> list[int]:
+    root = sinks.resolve_output_dir(spark, output_dir)
+    if not root:
+        return list(years)
+    return [y for y in years if not sinks.completed_runs(
+        spark, f"{root.rstrip('/')}/predictions/model={name}/evaluation_year={y}")]
+
+
+def _network_job(spark, source_dir, family, output_dir):
+    pending = _pending(spark, family, EVALUATION_YEARS, output_dir)
+    cache = {}
+
+    def predict_year(y):
+        if "preds" not in cache:
+            cache["preds"] = ensemble(member_predictions(spark, source_dir, family, pending))
+        preds = cache["preds"].where(F.col("evaluation_year") == y)
+        return preds.select("evaluation_year", "crsp_fundno", "predicted_alpha").distinct()
+
+    if not sinks.resolve_output_dir(spark, output_dir):
+        return (ensemble(member_predictions(spark, source_dir, family))
+                .select("evaluation_year", "crsp_fundno", "predicted_alpha").distinct())
+    return run_folds(spark, family, predict_year, EVALUATION_YEARS, output_dir)
+
+
+def walk_forward_feedforward(spark: SparkSession, source_dir: str,
+                             output_dir: str | None = None) -> DataFrame:
+    """Yearly feed-forward forecasts: grid-tuned on validation years, five-seed average."""
+    return _network_job(spark, source_dir, "feedforward", output_dir)
+
+
+def walk_forward_lstm(spark: SparkSession, source_dir: str,
+                      output_dir: str | None = None) -> DataFrame:
+    """Yearly one-step LSTM forecasts tuned by a bounded seeded trial search."""
+    return _network_job(spark, source_dir, "lstm", output_dir)
+
+
+def seed_ensemble(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean feed-forward forecast per fund and year over the five seeded refits."""
+    return ensemble(member_predictions(spark, source_dir, "feedforward"))
+
+
+def network_trials(spark: SparkSession, source_dir: str, family: str = "feedforward"):
+    """Every trial of one network family per fold, with validation MSE, as a table."""
+    panel = standardized_panel(spark, source_dir)
+    rows = [(family, r["evaluation_year"], r["trial_id"], str(r["params"]),
+             r["validation_mse"], r["best_epoch"])
+            for r in tune(panel, family, EVALUATION_YEARS)]
+    return spark.createDataFrame(rows, "model string, evaluation_year int, trial_id int, "
+                                       "params string, validation_mse double, best_epoch int")
+
+
+def final_network(panel: DataFrame, family: str, last_year: int = LAST_YEAR):
+    """One network refitted on every year before ``last_year`` with recorded parameters."""
+    earlier = [y for y in panel_years(panel) if y < last_year]
+    spec = (dense_spec(FEEDFORWARD_FINAL, GRID_SEED, earlier) if family == "feedforward"
+            else lstm_spec(LSTM_FINAL, LSTM_SEED, earlier))
+    spec["spec_id"] = 0
+    fitted = nets.train_specs(panel, [spec], FEATURES, TARGET)[0]
+    return nets.NetworkScorer(fitted["spec"], fitted["state"], FEATURES)
+
+
+FAMILIES["feedforward"] = walk_forward_feedforward
+FAMILIES["lstm"] = walk_forward_lstm

@@ -15,6 +15,8 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Tasks run one NumPy kernel per core; threaded BLAS would oversubscribe.
+    "spark.executorEnv.OPENBLAS_NUM_THREADS": "1",
 }
 
 
