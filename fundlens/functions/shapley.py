@@ -1,0 +1,46 @@
+"""Shapley contributions of a black-box model against a background set.
+
+For a row ``x`` and a background row ``z``, walking one permutation of the
+features and switching them from ``z`` to ``x`` one at a time splits
+``f(x) - f(z)`` into per-feature steps; averaged over permutations this
+estimates the baseline Shapley values against ``z``. Taking one seeded
+permutation per background row and averaging over the background gives
+contributions that sum exactly to ``f(x) - mean f(background)``, the bias
+term. Runs inside tasks on bounded inputs: a batch of explained rows and
+the background table.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+
+def background_contributions(predict, x: np.ndarray, background: np.ndarray,
+                             seeds: np.ndarray, chunk: int = 32) -> np.ndarray:
+    """``(rows, features)`` contributions of ``predict`` for rows ``x``.
+
+    ``seeds`` gives one integer per row, so a row's permutations do not
+    depend on how rows are batched.
+    """
+    n, p = x.shape
+    b = background.shape[0]
+    out = np.zeros((n, p))
+    for start in range(0, n, chunk):
+        rows = x[start:start + chunk]
+        m = rows.shape[0]
+        perms = np.empty((m, b, p), dtype=int)
+        for r in range(m):
+            rng = np.random.default_rng(int(seeds[start + r]))
+            perms[r] = np.argsort(rng.random((b, p)), axis=1)
+        # position of each feature in its permutation
+        rank = np.argsort(perms, axis=2)
+        # hybrid k takes the first k features of the permutation from the row
+        steps = np.arange(p + 1)[None, None, :, None]
+        from_row = rank[:, :, None, :] < steps
+        hybrids = np.where(from_row, rows[:, None, None, :], background[None, :, None, :])
+        pred = predict(hybrids.reshape(-1, p)).reshape(m, b, p + 1)
+        delta = np.diff(pred, axis=2)
+        contrib = np.zeros((m, b, p))
+        np.put_along_axis(contrib, perms, delta, axis=2)
+        out[start:start + m] = contrib.mean(axis=1)
+    return out
