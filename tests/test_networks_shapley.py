@@ -1,0 +1,255 @@
+"""Network kernels and training, tree Shapley values and sampled Shapley estimators."""
+
+import datetime as dt
+import itertools
+import math
+
+import numpy as np
+import pytest
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GBTRegressor
+from pyspark.sql import functions as F
+
+from fundlens.functions import networks as nn
+from fundlens.functions import shapley, treeshap
+from fundlens.operators import networks as nets
+from fundlens.plans import explain, networks, trees
+
+FEATS = ["f0", "f1", "f2", "f3"]
+
+
+def _numeric_gradient(spec, vec, x, y):
+    p = nn.layout(spec, x.shape[1])[1]
+    scaled = {**spec, "y_mean": 0.0, "y_scale": 1.0}
+
+    def loss(v):
+        return float(np.sum((nn.predict(scaled, v, x) - y) ** 2))
+
+    out = np.zeros(p)
+    for i in range(p):
+        e = np.zeros_like(vec)
+        e[i] = 1e-6
+        out[i] = (loss(vec + e) - loss(vec - e)) / 2e-6
+    return out
+
+
+@pytest.mark.parametrize("spec", [
+    {"arch": "dense", "hidden": [5, 3], "input_dropout": 0.0, "hidden_dropout": [0.0, 0.0]},
+    {"arch": "lstm", "layers": 2, "units": 4, "input_dropout": 0.0, "hidden_dropout": 0.0,
+     "learning_rate": 0.01},
+])
+def test_backward_matches_finite_differences(spec):
+    rng = np.random.default_rng(1)
+    x, y = rng.normal(size=(7, 6)), rng.normal(size=7)
+    vec = nn.init_state(spec, 6, 3)
+    pred, cache = nn.forward(spec, nn.views(vec, spec, 6), x)
+    grad = nn.flat_gradient(spec, nn.backward(spec, nn.views(vec, spec, 6), cache,
+                                              2 * (pred - y)), 6)
+    assert np.allclose(grad, _numeric_gradient(spec, vec, x, y), atol=1e-6)
+
+
+def test_stacked_pass_equals_single_passes():
+    rng = np.random.default_rng(0)
+    x, y = rng.normal(size=(300, 6)), rng.normal(size=300) * 0.1
+    specs = [{**networks.dense_spec({"hidden": [8, 4], "l1": l1, "l2": l2, "input_dropout": 0.0,
+                                     "hidden_dropout": [0.0, 0.0]}, 7, [1]),
+              "y_mean": 0.01, "y_scale": 0.1} for l1 in (1e-4, 1e-3) for l2 in (1e-4, 1e-3)]
+    start = [nn.init_state(s, 6, 5) for s in specs]
+    single = [nn.train_pass(s, v, x, y, np.random.default_rng(2)) for s, v in zip(specs, start)]
+    stacked = nn.train_pass_stacked(specs, start, x, y, np.random.default_rng(2))
+    for a, b in zip(single, stacked):
+        assert np.allclose(a, b, atol=1e-12)
+    with_dropout = {**networks.dense_spec(networks.FEEDFORWARD_FINAL, 7, [1]), "y_mean": 0.0,
+                    "y_scale": 1.0}
+    v = nn.init_state(with_dropout, 6, 5)
+    assert np.allclose(nn.train_pass(with_dropout, v, x, y, np.random.default_rng(4)),
+                       nn.train_pass_stacked([with_dropout], [v], x, y,
+                                             np.random.default_rng(4))[0], atol=1e-12)
+
+
+def test_trial_tables():
+    ff = networks.feedforward_trials()
+    assert len(ff) == 108
+    assert all(len(t["hidden"]) == len(t["hidden_dropout"]) for t in ff)
+    draws = networks.lstm_trials()
+    assert len(draws) == networks.LSTM_TRIALS
+    b = networks.LSTM_BOUNDS
+    for t in draws:
+        assert b["learning_rate"][0] <= t["learning_rate"] <= b["learning_rate"][1]
+        assert t["layers"] in (1, 2) and b["units"][0] <= t["units"] <= b["units"][1]
+        assert t["batch_size"] in (32, 64) and b["epochs"][0] <= t["epochs"] <= b["epochs"][1]
+    assert draws == networks.lstm_trials()
+
+
+def _synthetic_panel(spark, n_per_year=120, years=range(2010, 2016), seed=0):
+    """Made-up fund-year rows whose target is a smooth function of four features."""
+    rng = np.random.default_rng(seed)
+    rows = []
+    for y in years:
+        for i in range(n_per_year):
+            f = rng.normal(size=4)
+            target = 0.05 * np.tanh(f[0]) - 0.03 * f[1] + 0.02 * f[0] * f[2] + rng.normal(0, 0.005)
+            rows.append((i, dt.date(y, 12, 31), y, float(target), *[float(v) for v in f]))
+    schema = ("crsp_fundno long, caldt date, year int, alpha_ann double, "
+              + ", ".join(f"{c} double" for c in FEATS))
+    return spark.createDataFrame(rows, schema)
+
+
+@pytest.mark.parametrize("rows_per_task", [nets.ROWS_PER_TASK, 200])
+def test_training_learns_held_out_rows(spark, monkeypatch, rows_per_task):
+    monkeypatch.setattr(nets, "ROWS_PER_TASK", rows_per_task)
+    panel = _synthetic_panel(spark)
+    dense = networks.dense_spec({"hidden": [16, 8], "l1": 1e-5, "l2": 1e-5,
+                                 "input_dropout": 0.0, "hidden_dropout": [0.0, 0.0]},
+                                4101, range(2010, 2014), [2014], patience=10)
+    dense["epochs"] = 30
+    lstm = networks.lstm_spec({"learning_rate": 0.005, "layers": 1, "units": 16,
+                               "input_dropout": 0.0, "hidden_dropout": 0.1, "batch_size": 32,
+                               "weight_decay": 1e-5, "epochs": 30}, 4101,
+                              range(2010, 2014), [2014], patience=5)
+    specs = [{**dense, "spec_id": 0}, {**lstm, "spec_id": 1}]
+    fitted = nets.train_specs(panel, specs, FEATS, "alpha_ann")
+    test = panel.where("year = 2015").toPandas()
+    x, y = test[FEATS].to_numpy(float), test["alpha_ann"].to_numpy(float)
+    baseline = float(np.mean((y - y.mean()) ** 2))
+    for sid in (0, 1):
+        r = fitted[sid]
+        assert r["val_mse"] == min(r["history"])
+        mse = float(np.mean((nn.predict(r["spec"], r["state"], x) - y) ** 2))
+        assert mse < 0.5 * baseline
+    scorer = nets.NetworkScorer(fitted[0]["spec"], fitted[0]["state"], FEATS)
+    scored = scorer.transform(panel.where("year = 2015")).select("prediction").toPandas()
+    assert np.allclose(np.sort(scored["prediction"].to_numpy()),
+                       np.sort(nn.predict(fitted[0]["spec"], fitted[0]["state"], x)))
+
+
+def test_ensemble_is_member_mean(spark):
+    rows = [(2020, 1, dt.date(2020, 12, 31), m, float(m)) for m in range(5)]
+    rows += [(2020, 2, dt.date(2020, 12, 31), 0, 3.0)]
+    df = spark.createDataFrame(rows, "evaluation_year int, crsp_fundno bigint, caldt date, "
+                                     "member int, prediction double")
+    got = {r.crsp_fundno: r for r in networks.ensemble(df).collect()}
+    assert got[1].predicted_alpha == pytest.approx(2.0) and got[1].members == 5
+    assert got[2].predicted_alpha == pytest.approx(3.0) and got[2].member_sd is None
+
+
+def _random_tree(rng, depth, p):
+    cols = {k: [] for k in ("feature", "threshold", "left", "right", "value", "cover")}
+
+    def make(d, n):
+        i = len(cols["feature"])
+        for k, v in (("feature", -1), ("threshold", 0.0), ("left", -1), ("right", -1),
+                     ("value", 0.0), ("cover", float(n))):
+            cols[k].append(v)
+        if d == 0:
+            cols["value"][i] = float(rng.normal())
+            return i
+        cols["feature"][i] = int(rng.integers(p))
+        cols["threshold"][i] = float(rng.normal())
+        left_n = max(1, int(n * rng.uniform(0.2, 0.8)))
+        cols["left"][i] = make(d - 1, left_n)
+        cols["right"][i] = make(d - 1, n - left_n)
+        return i
+
+    make(depth, 1000)
+    return {k: np.array(v) for k, v in cols.items()}
+
+
+def _brute_force_shapley(tables, weights, row, p):
+    phi = np.zeros(p)
+    for j in range(p):
+        others = [k for k in range(p) if k != j]
+        for s in range(p):
+            w = math.factorial(s) * math.factorial(p - s - 1) / math.factorial(p)
+            for subset in itertools.combinations(others, s):
+                known = set(subset)
+                phi[j] += w * (treeshap.conditional_expectation(tables, weights, row, known | {j})
+                               - treeshap.conditional_expectation(tables, weights, row, known))
+    return phi
+
+
+def test_tree_shapley_matches_brute_force():
+    rng = np.random.default_rng(3)
+    p = 5
+    tables = [_random_tree(rng, 3, p), _random_tree(rng, 4, p), _random_tree(rng, 1, p)]
+    weights = [1.0, 0.5, 0.25]
+    x = rng.normal(size=(5, p))
+    # a row sitting exactly on a threshold goes left
+    x[0, tables[0]["feature"][0]] = tables[0]["threshold"][0]
+    phi, expected = treeshap.tree_contributions(tables, weights, x)
+    for r in range(len(x)):
+        assert np.allclose(phi[r], _brute_force_shapley(tables, weights, x[r], p), atol=1e-12)
+        full = treeshap.conditional_expectation(tables, weights, x[r], set(range(p)))
+        assert phi[r].sum() + expected == pytest.approx(full, abs=1e-12)
+    assert expected == pytest.approx(treeshap.conditional_expectation(tables, weights, x[0],
+                                                                      set()))
+
+
+def test_tree_tables_of_mllib_boosting_reproduce_predictions(spark):
+    panel = _synthetic_panel(spark, n_per_year=80, years=[2010, 2011])
+    data = VectorAssembler(inputCols=FEATS, outputCol="features").transform(panel)
+    model = GBTRegressor(labelCol="alpha_ann", maxIter=8, maxDepth=3, seed=1).fit(data)
+    tables, weights = trees.tree_tables(model)
+    scored = model.transform(data).select(*FEATS, "prediction").toPandas()
+    x = scored[FEATS].to_numpy(float)
+    phi, expected = treeshap.tree_contributions(tables, weights, x)
+    assert np.allclose(phi.sum(axis=1) + expected, scored["prediction"].to_numpy(), atol=1e-9)
+    assert np.allclose(phi[:3], [_brute_force_shapley(tables, weights, x[r], 4)
+                                 for r in range(3)], atol=1e-12)
+
+
+def test_background_contributions_sum_and_linear_case():
+    rng = np.random.default_rng(5)
+    x, bg = rng.normal(size=(9, 4)), rng.normal(size=(30, 4))
+    beta = np.array([0.5, -1.0, 2.0, 0.0])
+
+    def linear(rows):
+        return rows @ beta + 0.1
+
+    phi = shapley.background_contributions(linear, x, bg, np.arange(9))
+    assert np.allclose(phi, beta * (x - bg.mean(axis=0)), atol=1e-12)
+
+    def curved(rows):
+        return np.tanh(rows[:, 0] * rows[:, 1]) + rows[:, 2] ** 2
+
+    phi = shapley.background_contributions(curved, x, bg, np.arange(9), chunk=4)
+    assert np.allclose(phi.sum(axis=1), curved(x) - curved(bg).mean(), atol=1e-12)
+    again = shapley.background_contributions(curved, x, bg, np.arange(9), chunk=9)
+    assert np.allclose(phi, again)
+
+
+class _LinearModel:
+    """Stands in for a fitted model: adds ``prediction`` from fixed weights."""
+
+    def __init__(self, weights):
+        self.weights = weights
+
+    def transform(self, df):
+        value = F.lit(0.2)
+        for name, w in self.weights.items():
+            value = value + F.lit(w) * F.col(name) * F.col(name)
+        return df.withColumn("prediction", value)
+
+
+def test_sampled_shapley_adjustment_closes_the_gap(spark):
+    rng = np.random.default_rng(8)
+    rows = [(i, dt.date(2015, 12, 31), *[float(v) for v in rng.normal(size=3)])
+            for i in range(40)]
+    feats = ["a", "b", "c"]
+    sample = spark.createDataFrame(rows, "crsp_fundno long, caldt date, a double, b double, "
+                                         "c double").withColumn("idx", F.col("crsp_fundno") + 1)
+    model = _LinearModel({"a": 1.0, "b": -0.5, "c": 0.25})
+    got = explain.monte_carlo_shapley(sample, model, draws=3, features=feats, adjust=True)
+    sums = {r.idx: r.s for r in got.groupBy("idx").agg(F.sum("contribution").alias("s"))
+            .collect()}
+    raw = {r.idx: r.s for r in explain.monte_carlo_shapley(sample, model, draws=3,
+                                                            features=feats)
+           .groupBy("idx").agg(F.sum("contribution").alias("s")).collect()}
+    pdf = sample.toPandas()
+    f = 0.2 + pdf["a"] ** 2 - 0.5 * pdf["b"] ** 2 + 0.25 * pdf["c"] ** 2
+    for idx, fx in zip(pdf["idx"], f):
+        target = fx - f.mean()
+        # The variance-weighted correction closes all but 1 / (1 + sum of the
+        # scaled variances) of the gap, with the largest variance scaled to 1e6.
+        assert abs(sums[idx] - target) <= 1e-6 * abs(raw[idx] - target) + 1e-12
+    assert got.count() == 40 * 3
