@@ -200,10 +200,14 @@ def walk_forward(spark: SparkSession, source_dir: str, family: str = "ols",
                  top: float = 0.10) -> DataFrame:
     """Entry point: every year's predictions of one model family plus the top decile.
 
-    ``family`` names a walk-forward job of this module (``ols``, ``enet``,
-    ``lasso``, ``forest``, ``boosted``). ``in_top_decile`` marks the funds
+    ``family`` names a walk-forward job (``ols``, ``enet``, ``lasso``,
+    ``forest``, ``boosted``, ``feedforward``, ``lstm``). ``in_top_decile`` marks the funds
     ranked within the top ``top`` share of their year (ties by fund id).
     """
+    # Importing the tree and network jobs registers their families.
+    from fundlens.plans import networks, trees
+
+    del networks, trees
     preds = FAMILIES[family](spark, source_dir)
     order = Window.partitionBy("evaluation_year").orderBy(
         F.col("predicted_alpha").desc_nulls_last(), "crsp_fundno")
@@ -213,12 +217,25 @@ def walk_forward(spark: SparkSession, source_dir: str, family: str = "ols",
                         .alias("in_top_decile"))
 
 
-def tune_hyperparameters(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every elastic-net trial of every fold with its validation MSE.
+def tune_hyperparameters(spark: SparkSession, source_dir: str,
+                         family: str = "enet") -> DataFrame:
+    """Every parameter trial of one model family per fold with its validation MSE.
 
-    The whole grid (11 mixing weights x 100 penalties) is scored from the
-    yearly moments: one pass over the panel for all folds and trials.
+    For the elastic net the whole grid (11 mixing weights x 100 penalties) is
+    scored from the yearly moments: one pass over the panel for all folds
+    and trials. The network families (``feedforward``, ``lstm``) train all
+    their trials of all folds together; ``params`` describes each trial.
     """
+    schema = ("model string, evaluation_year int, trial_id int, alpha double, lambda double, "
+              "params string, validation_mse double")
+    if family in ("feedforward", "lstm"):
+        from fundlens.plans.networks import network_trials
+
+        trials = network_trials(spark, source_dir, family)
+        return trials.select("model", "evaluation_year", "trial_id",
+                             F.lit(None).cast("double").alias("alpha"),
+                             F.lit(None).cast("double").alias("lambda"), "params",
+                             "validation_mse")
     panel = standardized_panel(spark, source_dir)
     blocks = mom.yearly_moments(panel, FEATURES, TARGET)
     rows = []
@@ -227,16 +244,15 @@ def tune_hyperparameters(spark: SparkSession, source_dir: str) -> DataFrame:
             continue
         for t in enet_trials(blocks, y, len(FEATURES)):
             rows.append(("enet", y, t["trial_id"], float(t["alpha"]), float(t["lambda"]),
-                         float(t["mse"])))
-    schema = ("model string, evaluation_year int, trial_id int, alpha double, lambda double, "
-              "validation_mse double")
+                         f"alpha={t['alpha']}, lambda={t['lambda']}", float(t["mse"])))
     return spark.createDataFrame(rows, schema)
 
 
-def best_trial(spark: SparkSession, source_dir: str) -> DataFrame:
+def best_trial(spark: SparkSession, source_dir: str, family: str = "enet") -> DataFrame:
     """The lowest-validation-error trial per model family and year; first trial wins ties."""
-    trials = tune_hyperparameters(spark, source_dir)
-    best = F.min_by(F.struct("trial_id", "alpha", "lambda", "validation_mse"),
+    trials = tune_hyperparameters(spark, source_dir, family).where(
+        F.col("validation_mse").isNotNull() & ~F.isnan("validation_mse"))
+    best = F.min_by(F.struct("trial_id", "alpha", "lambda", "params", "validation_mse"),
                     F.struct("validation_mse", "trial_id"))
     return (trials.groupBy("model", "evaluation_year").agg(best.alias("b"))
             .select("model", "evaluation_year", "b.*"))
