@@ -159,9 +159,12 @@ def train_specs(data: DataFrame, specs: list[dict], features: list[str], target:
     moments = target_scale(data, target)
     specs = [standardise_target(s, moments) for s in specs]
     n_rows = int(sum(m[0] for m in moments.values()))
-    groups = n_groups or max(1, min(len(specs), sc.defaultParallelism))
+    # Rows are copied once per group: enough groups to fill the cluster when the
+    # data is small, a single group once the data slices alone fill it.
+    parts = max(1, math.ceil(n_rows / ROWS_PER_TASK))
+    groups = n_groups or max(1, min(len(specs), sc.defaultParallelism // parts))
     by_group = {g: [s for i, s in enumerate(specs) if i % groups == g] for g in range(groups)}
-    laid = layout_rows(data, features, target, groups, n_rows)
+    laid = layout_rows(data, features, target, groups, n_rows, ROWS_PER_TASK)
     record = {s["spec_id"]: {"spec": s, "state": nn.init_state(s, n_in, int(s["seed"])),
                              "best": None, "best_state": None, "best_epoch": 0, "since": 0,
                              "done": False, "history": []} for s in specs}
