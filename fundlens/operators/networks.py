@@ -17,8 +17,9 @@ and the years it trains and validates on. All specs train together:
   averages reach the driver, which keeps the early-stopping
   bookkeeping and broadcasts the next states.
 
-With one data partition this is plain mini-batch training; with many it is
-model averaging per epoch. Nothing but states and scores leaves the tasks,
+With one data slice this is plain mini-batch training, and the whole epoch
+loop runs inside the tasks as a single job; with many slices it is model
+averaging per epoch, one job per epoch. Nothing but states and scores leaves the tasks,
 and an executor lost mid-epoch costs one recomputed epoch.
 """
 
@@ -142,6 +143,119 @@ def _average_states(pdf: pd.DataFrame) -> pd.DataFrame:
                          "sse": [pdf["sse"].sum()], "nv": [pdf["nv"].sum()]})
 
 
+def _live_specs(record: dict, epoch: int) -> dict:
+    """Specs that run in ``epoch``: ``spec id -> (incoming state, trains this epoch)``.
+
+    A spec past its last epoch is scored once more on its validation years
+    (its final state) and then finishes.
+    """
+    live = {}
+    for sid, r in record.items():
+        if r["done"]:
+            continue
+        train = epoch < int(r["spec"]["epochs"])
+        if train or r["spec"]["valid_years"]:
+            live[sid] = (r["state"], train)
+        if not train:
+            r["done"] = True
+    return live
+
+
+def _note_validation(r: dict, mse: float, incoming, epoch: int) -> None:
+    """Keep the best validation state so far and stop after ``patience`` idle epochs."""
+    r["history"].append(mse)
+    if r["best"] is None or mse < r["best"] * (1 - STOP_TOLERANCE):
+        r["best"], r["best_state"], r["best_epoch"], r["since"] = mse, incoming, epoch, 0
+    else:
+        r["since"] += 1
+        patience = r["spec"].get("patience")
+        if patience is not None and r["since"] >= patience:
+            r["done"] = True
+
+
+def _train_stacks(specs, states, x, y, fit, seed_key):
+    """One training pass for ``specs`` (trained together where their shape allows)."""
+    stacks = {}
+    for spec in specs:
+        key = nn.stack_key(spec) or ("single", spec["spec_id"])
+        stacks.setdefault(key, []).append(spec)
+    out = {}
+    for key, members in stacks.items():
+        rng = np.random.default_rng([int(members[0]["seed"]), *seed_key])
+        vectors = [states[s["spec_id"]] for s in members]
+        if key[0] == "single":
+            fitted = [nn.train_pass(members[0], vectors[0], x[fit], y[fit], rng)]
+        else:
+            fitted = nn.train_pass_stacked(members, vectors, x[fit], y[fit], rng)
+        out.update({s["spec_id"]: v for s, v in zip(members, fitted)})
+    return out
+
+
+def _whole_run_function(initial, specs_by_group, features, target):
+    """All epochs of every spec of a group inside one task.
+
+    Used when a group's rows, training and validation alike, all sit in one
+    task: the task then keeps the epoch loop and the early-stopping record
+    itself, exactly as the driver would, and the whole run is one job.
+    """
+
+    def run(batches):
+        from pyspark import TaskContext
+
+        frames = list(batches)
+        if not frames:
+            return
+        pdf = pd.concat(frames, ignore_index=True)
+        if pdf.empty:
+            return
+        part = TaskContext.get().partitionId()
+        for g, rows in pdf.groupby("_g"):
+            rows = rows.sort_values(["crsp_fundno", "caldt"])
+            x = rows[features].to_numpy(float)
+            y = rows[target].to_numpy(float)
+            years = rows["year"].to_numpy()
+            start = initial[int(g)].value
+            record = {s["spec_id"]: {"spec": s, "state": start[s["spec_id"]], "best": None,
+                                     "best_state": None, "best_epoch": 0, "since": 0,
+                                     "done": False, "history": []}
+                      for s in specs_by_group[int(g)]}
+            if not record:
+                continue
+            for epoch in range(max(int(r["spec"]["epochs"]) for r in record.values()) + 1):
+                live = _live_specs(record, epoch)
+                if not live:
+                    break
+                for sid, (state, _) in live.items():
+                    r = record[sid]
+                    valid = np.isin(years, r["spec"]["valid_years"])
+                    if valid.any():
+                        err = nn.predict(r["spec"], state, x[valid]) - y[valid]
+                        _note_validation(r, float(err @ err) / float(valid.sum()), state, epoch)
+                by_years = {}
+                for sid, (state, train) in live.items():
+                    if train and not record[sid]["done"]:
+                        spec = record[sid]["spec"]
+                        by_years.setdefault(tuple(spec["train_years"]), []).append(spec)
+                for train_years, specs in by_years.items():
+                    fit = np.isin(years, list(train_years))
+                    if not fit.any():
+                        continue
+                    states = {s["spec_id"]: record[s["spec_id"]]["state"] for s in specs}
+                    for sid, vec in _train_stacks(specs, states, x, y, fit,
+                                                  (epoch, part, int(g))).items():
+                        record[sid]["state"] = vec
+            out = []
+            for sid, r in record.items():
+                final = r["best_state"] if r["best_state"] is not None else r["state"]
+                out.append((sid, np.asarray(final, dtype="<f8").tobytes(),
+                            float("nan") if r["best"] is None else r["best"], r["best_epoch"],
+                            np.asarray(r["history"], dtype="<f8").tobytes()))
+            yield pd.DataFrame(out, columns=["spec_id", "state", "best", "best_epoch",
+                                             "history"])
+
+    return run
+
+
 def train_specs(data: DataFrame, specs: list[dict], features: list[str], target: str,
                 n_groups: int | None = None) -> dict[int, dict]:
     """Train every spec; return per spec id its final parameters and validation record.
@@ -168,44 +282,11 @@ def train_specs(data: DataFrame, specs: list[dict], features: list[str], target:
     record = {s["spec_id"]: {"spec": s, "state": nn.init_state(s, n_in, int(s["seed"])),
                              "best": None, "best_state": None, "best_epoch": 0, "since": 0,
                              "done": False, "history": []} for s in specs}
-    schema = "spec_id int, n double, w double, state binary, sse double, nv double"
-    max_epochs = max(int(s["epochs"]) for s in specs)
     try:
-        for epoch in range(max_epochs + 1):
-            live = {}
-            for sid, r in record.items():
-                if r["done"]:
-                    continue
-                train = epoch < int(r["spec"]["epochs"])
-                if train or r["spec"]["valid_years"]:
-                    live[sid] = (r["state"], train)
-                if not train:
-                    r["done"] = True
-            if not live:
-                break
-            group_states = [sc.broadcast({s["spec_id"]: live[s["spec_id"]]
-                                          for s in by_group[g] if s["spec_id"] in live})
-                            for g in range(groups)]
-            fn = _epoch_function(group_states, by_group, features, target, epoch)
-            out = laid.mapInPandas(fn, schema)
-            agg = out.groupBy("spec_id").applyInPandas(_average_states, schema).collect()
-            for b in group_states:
-                b.destroy()
-            for row in agg:
-                r = record[row.spec_id]
-                if row.nv:
-                    mse = row.sse / row.nv
-                    r["history"].append(mse)
-                    if r["best"] is None or mse < r["best"] * (1 - STOP_TOLERANCE):
-                        r["best"], r["best_state"], r["best_epoch"], r["since"] = (
-                            mse, live[row.spec_id][0], epoch, 0)
-                    else:
-                        r["since"] += 1
-                        patience = r["spec"].get("patience")
-                        if patience is not None and r["since"] >= patience:
-                            r["done"] = True
-                if live[row.spec_id][1] and row.n:
-                    r["state"] = np.frombuffer(row.state, dtype="<f8").copy()
+        if parts == 1:
+            _whole_runs(sc, laid, record, by_group, groups, features, target)
+        else:
+            _epoch_runs(sc, laid, record, by_group, groups, features, target)
     finally:
         laid.unpersist()
     results = {}
@@ -216,6 +297,46 @@ def train_specs(data: DataFrame, specs: list[dict], features: list[str], target:
     return results
 
 
+def _whole_runs(sc, laid, record, by_group, groups, features, target):
+    initial = [sc.broadcast({s["spec_id"]: record[s["spec_id"]]["state"] for s in by_group[g]})
+               for g in range(groups)]
+    schema = "spec_id int, state binary, best double, best_epoch int, history binary"
+    rows = laid.mapInPandas(_whole_run_function(initial, by_group, features, target),
+                            schema).collect()
+    for b in initial:
+        b.destroy()
+    for row in rows:
+        r = record[row.spec_id]
+        r["state"] = np.frombuffer(row.state, dtype="<f8").copy()
+        r["best"] = None if row.best is None or math.isnan(row.best) else row.best
+        r["best_state"] = r["state"] if r["best"] is not None else None
+        r["best_epoch"] = row.best_epoch
+        r["history"] = list(np.frombuffer(row.history, dtype="<f8"))
+
+
+def _epoch_runs(sc, laid, record, by_group, groups, features, target):
+    schema = "spec_id int, n double, w double, state binary, sse double, nv double"
+    max_epochs = max(int(r["spec"]["epochs"]) for r in record.values())
+    for epoch in range(max_epochs + 1):
+        live = _live_specs(record, epoch)
+        if not live:
+            break
+        group_states = [sc.broadcast({s["spec_id"]: live[s["spec_id"]]
+                                      for s in by_group[g] if s["spec_id"] in live})
+                        for g in range(groups)]
+        fn = _epoch_function(group_states, by_group, features, target, epoch)
+        agg = (laid.mapInPandas(fn, schema).groupBy("spec_id")
+               .applyInPandas(_average_states, schema).collect())
+        for b in group_states:
+            b.destroy()
+        for row in agg:
+            r = record[row.spec_id]
+            if row.nv:
+                _note_validation(r, row.sse / row.nv, live[row.spec_id][0], epoch)
+            if live[row.spec_id][1] and row.n:
+                r["state"] = np.frombuffer(row.state, dtype="<f8").copy()
+
+
 class NetworkScorer:
     """Scores rows with one trained network: a pandas UDF over the feature columns.
 
