@@ -253,3 +253,15 @@ def test_sampled_shapley_adjustment_closes_the_gap(spark):
         # scaled variances) of the gap, with the largest variance scaled to 1e6.
         assert abs(sums[idx] - target) <= 1e-6 * abs(raw[idx] - target) + 1e-12
     assert got.count() == 40 * 3
+
+
+def test_network_forecasts_resume_from_committed_years(spark, scratch_dir):
+    from tests.conftest import table_dir
+
+    src = table_dir("sf0.001")
+    first = networks.walk_forward_lstm(spark, src, output_dir=scratch_dir)
+    rows = first.collect()
+    assert rows and {r.evaluation_year for r in rows} <= set(range(2020, 2026))
+    assert all(np.isfinite(r.predicted_alpha) for r in rows)
+    again = networks.walk_forward_lstm(spark, src, output_dir=scratch_dir)
+    assert sorted(again.collect()) == sorted(rows)
