@@ -265,3 +265,17 @@ def test_network_forecasts_resume_from_committed_years(spark, scratch_dir):
     assert all(np.isfinite(r.predicted_alpha) for r in rows)
     again = networks.walk_forward_lstm(spark, src, output_dir=scratch_dir)
     assert sorted(again.collect()) == sorted(rows)
+
+
+def test_dependence_smooth_reproduces_a_quadratic(spark):
+    rng = np.random.default_rng(11)
+    rows = []
+    for feature, (a, b, c) in {"f0": (0.1, -0.5, 2.0), "f1": (0.0, 1.0, 0.0)}.items():
+        for i, v in enumerate(rng.uniform(-2, 2, 60)):
+            rows.append(("boosted", i, dt.date(2015, 12, 31), feature, float(v),
+                         float(a + b * v + c * v * v)))
+    contrib = spark.createDataFrame(rows, explain.SHAP_SCHEMA)
+    got = explain.dependence(contrib, top=2).toPandas()
+    assert len(got) == 120
+    assert np.allclose(got["smooth"], got["contribution"], atol=1e-8)
+    assert np.allclose(got["upper"] - got["lower"], 0.0, atol=1e-6)
