@@ -189,9 +189,13 @@ def test_tree_tables_of_mllib_boosting_reproduce_predictions(spark):
     panel = _synthetic_panel(spark, n_per_year=80, years=[2010, 2011])
     data = VectorAssembler(inputCols=FEATS, outputCol="features").transform(panel)
     model = GBTRegressor(labelCol="alpha_ann", maxIter=8, maxDepth=3, seed=1).fit(data)
-    tables, weights = trees.tree_tables(model)
     scored = model.transform(data).select(*FEATS, "prediction").toPandas()
     x = scored[FEATS].to_numpy(float)
+    walked = trees.tree_tables(model)
+    tables, weights = trees.tree_tables(model, spark)
+    for a, b in zip(walked[0], tables):
+        for key in a:
+            assert np.allclose(a[key], b[key]), key
     phi, expected = treeshap.tree_contributions(tables, weights, x)
     assert np.allclose(phi.sum(axis=1) + expected, scored["prediction"].to_numpy(), atol=1e-9)
     assert np.allclose(phi[:3], [_brute_force_shapley(tables, weights, x[r], 4)
