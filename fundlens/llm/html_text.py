@@ -108,8 +108,11 @@ def smoothed(ratios: np.ndarray) -> np.ndarray:
 
 def main_text(html: str | None) -> str:
     """The article of a page: one line per block, empty if there is none."""
-    page = Lines()
-    page.feed(html or "")
+    page, html = Lines(), html or ""
+    cut = html.rfind("<")
+    if cut > html.rfind(">") and html[cut + 1:cut + 2].strip(" <"):
+        html = html[:cut]  # a page that ends within a tag
+    page.feed(html)
     page.close()
     page.end_line()
     lines = page.lines

@@ -134,13 +134,10 @@ def regions(texts: DataFrame) -> DataFrame:
     place. Those that agree in a whole tree are dealt to several regions, each of
     which also gets the smallest of them.
     """
-    def prefix(depth: int):
-        return F.xxhash64("tree", F.slice("signature", F.col("tree") * DEPTH + 1, depth))
-
-    trees = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")
-    left, found = texts.select("id", "tie", "signature", trees), []
+    trees = F.array(*[F.slice("signature", tree * DEPTH + 1, DEPTH) for tree in range(TREES)])
+    left, found = texts.select("id", "tie", F.posexplode(trees).alias("tree", "places")), []
     for depth in range(1, DEPTH + 1):
-        left = left.withColumn("region", prefix(depth))
+        left = left.withColumn("region", F.xxhash64("tree", F.slice("places", 1, depth)))
         counts = left.groupBy("region").agg(
             F.count("*").alias("n"), F.min("tree").alias("tree"), F.min(F.struct("id", "tie")).alias("head"),
             F.sum(F.xxhash64("id", "tie").cast("decimal(20,0)")).alias("members")).filter("n > 1")
@@ -153,7 +150,7 @@ def regions(texts: DataFrame) -> DataFrame:
         if not wide.limit(1).count():
             return union(found)
         left = stored(left.join(wide.select("region"), "region")
-                      .select("id", "tie", "signature", "tree", "region"), "wide-regions")
+                      .select("id", "tie", "tree", "places", "region"), "wide-regions")
     parts = F.ceil(F.col("n") * 2 / REGION)
     is_head = (F.col("id") == F.col("head.id")) & (F.col("tie") == F.col("head.tie"))
     part = F.explode(F.when(is_head, F.sequence(F.lit(0).cast("long"), parts - 1)).otherwise(
@@ -211,8 +208,11 @@ def near_duplicate_table(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each group of near duplicates, with all columns of ``docs``."""
+    """One document of each group of near duplicates, with all columns of ``docs``.
+
+    Rows that repeat a doc_id are one document and stay or go together.
+    """
     gone = near_duplicate_groups(docs.select("doc_id", "text")).filter(~F.col("kept")).select(
         F.col("doc_id").alias("gone")).distinct()
     rows = docs.select(F.struct("*").alias("row"))
-    return rows.join(gone, F.col("row.doc_id") == F.col("gone"), "left_anti").select("row.*")
+    return rows.join(gone, F.col("row.doc_id").eqNullSafe(F.col("gone")), "left_anti").select("row.*")
