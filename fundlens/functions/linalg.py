@@ -75,12 +75,12 @@ def batched_ols(moments: np.ndarray, m: int, cond_limit: float = 1e12):
     return coef, se, rss, r2, inv
 
 
-def ols_with_aliasing(xtx: np.ndarray, xty: np.ndarray, tol: float = 1e-7):
+def ols_with_aliasing(xtx: np.ndarray, xty: np.ndarray, tol: float = 1e-12):
     """OLS that drops a term that is a linear combination of earlier terms.
 
     Terms are tested in order with a sweep: a column whose residual variance
     after the kept earlier columns falls below ``tol`` times its own is
-    aliased; its coefficient is NaN and it is left out of the fit.
+    aliased (1e-12 of a variance is 1e-6 of a length); its coefficient is NaN and it is left out of the fit.
     Returns ``(coef, kept)``.
     """
     k = xtx.shape[0]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 # two digits, so zero padding is optional.
 DAY_FIRST = "d/M/yyyy"
 MONTH_FIRST = "M/d/yyyy"
-ISO = "yyyy-MM-dd"
+ISO = "yyyy-M-d"
 
 # A plain signed decimal: digits with an optional fraction, or a bare fraction.
 _DECIMAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"

@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 
 from fundlens.operators.moments import coordinate_descent
 
-PLUG_IN_C = 1.1
+# Slack of the plug-in penalty for estimates that are not refitted without penalty.
+PLUG_IN_C = 0.5
 MAX_ROUNDS = 15
 START_TERMS = 5
 

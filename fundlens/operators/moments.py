@@ -146,13 +146,14 @@ def elastic_net_path(m: Moments, alpha: float, n_lambda: int = 100,
                      min_ratio: float = 1e-4, lambdas=None):
     """Elastic-net path on standardised features (population sd), centred target.
 
-    Minimises ``RSS/(2n) + lam (alpha |b|_1 + (1 - alpha) |b|^2 / 2)`` in the
-    standardised scale. ``lam_max = max_j |z_j'y| / (n max(alpha, 1e-3))`` and
+    Minimises ``RSS/(2n) + lam (alpha |b|_1 + (1 - alpha) |b|^2 / (2 sd(y)))`` in
+    the standardised scale: penalties are set for a target of unit variance. ``lam_max = max_j |z_j'y| / (n max(alpha, 1e-3))`` and
     the path has ``n_lambda`` log-spaced values down to ``min_ratio * lam_max``.
     Yields ``(lam, intercept, coef)`` on the original scale.
     """
-    mx, my, cxx, cxy, _ = m.centered()
+    mx, my, cxx, cxy, vy = m.centered()
     sd = np.sqrt(np.maximum(np.diag(cxx), 0.0))
+    sd_y = np.sqrt(vy) if vy > 0 else 1.0
     live = sd > 1e-12
     scale = np.where(live, sd, 1.0)
     r = cxx / np.outer(scale, scale)
@@ -167,6 +168,6 @@ def elastic_net_path(m: Moments, alpha: float, n_lambda: int = 100,
     b = np.zeros(len(c))
     for lam in lambdas:
         l1 = np.full(len(c), lam * alpha)
-        b = coordinate_descent(r, c, l1, lam * (1 - alpha), start=b)
+        b = coordinate_descent(r, c, l1, lam * (1 - alpha) / sd_y, start=b)
         coef = np.where(live, b / scale, 0.0)
         yield float(lam), float(my - coef @ mx), coef

@@ -107,9 +107,9 @@ def buy_hold_equity(prices: DataFrame, base_date: str = "2020-01-02",
     base = (prices.where(F.col("date") == F.lit(base_date).cast("date"))
             .groupBy("symbol").agg(F.max("price").alias("_base")))
     w = Window.partitionBy("symbol").orderBy("date")
-    eq = ends.join(base, "symbol", "left").withColumn("equity", F.col("price") / F.col("_base"))
+    eq = ends.join(base, "symbol", "left").withColumn("equity", F.try_divide("price", "_base"))
     return eq.select("symbol", "date", "equity",
-                     (F.col("equity") / F.lag("equity").over(w) - 1.0).alias("qqq_return"))
+                     (F.try_divide(F.col("equity"), F.lag("equity").over(w)) - 1.0).alias("qqq_return"))
 
 
 def period_return(curves: DataFrame, keys: list[str], equity: str = "equity") -> DataFrame:
@@ -123,7 +123,7 @@ def period_return(curves: DataFrame, keys: list[str], equity: str = "equity") ->
 def max_drawdown(curves: DataFrame, keys: list[str], equity: str = "equity") -> DataFrame:
     """Minimum of ``(equity - running peak) / running peak`` per series."""
     w = Window.partitionBy(*keys).orderBy("caldt").rowsBetween(Window.unboundedPreceding, 0)
-    dd = (F.col(equity) - F.max(equity).over(w)) / F.max(equity).over(w)
+    dd = F.try_divide(F.col(equity) - F.max(equity).over(w), F.max(equity).over(w))
     return curves.withColumn("_dd", dd).groupBy(*keys).agg(F.min("_dd").alias("max_drawdown"))
 
 

@@ -40,7 +40,8 @@ def rolling_factor_ols(df: DataFrame, y: str = "rexcess", xs: list[str] = FACTOR
     Row ``i`` of a fund (by date, from 1) uses rows ``i - window .. i - 1``.
     Complete rows have ``y`` and every ``x``; ``n_used`` counts them.
     Estimates are null for ``i <= window``, ``n_used < min_obs`` or a singular
-    design. A fund with two rows on one date fails the job.
+    design. t values are null where the fit leaves no residual, as for a fund that
+    never moves. A fund with two rows on one date fails the job.
     """
     w = Window.partitionBy(FUND).orderBy(DATE)
     preceding = w.rowsBetween(-window, -1)
@@ -67,11 +68,11 @@ def rolling_factor_ols(df: DataFrame, y: str = "rexcess", xs: list[str] = FACTOR
     def fit(name):
         return finite_or_null(F.col(f"_fit.{name}"))
 
-    out = {"alpha_hat": fit("c0"), "alpha_t": fit("c0") / fit("s0")}
+    out = {"alpha_hat": fit("c0"), "alpha_t": F.try_divide(fit("c0"), fit("s0"))}
     for j, x in enumerate(xs, start=1):
         out[f"{x}_b"] = fit(f"c{j}")
     for j, x in enumerate(xs, start=1):
-        out[f"{x}_t"] = fit(f"c{j}") / fit(f"s{j}")
+        out[f"{x}_t"] = F.try_divide(fit(f"c{j}"), fit(f"s{j}"))
     out["r2"] = fit("r2")
     drop = ["_row", "_fit"] + [f"_w{i}" for i in range(len(products))]
     return base.withColumns(out).drop(*drop)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundlens.functions.parsing import (lenient_number, parse_day_first, parse_iso,
@@ -21,13 +21,20 @@ def funds_per_year(spark: SparkSession, source_dir: str) -> DataFrame:
             .agg(F.count_distinct("crsp_fundno").alias("n_funds")))
 
 
+def correlation(a: str, b: str) -> Column:
+    """Pearson correlation over rows that have both; null where either is constant there."""
+    both = F.col(a).isNotNull() & F.col(b).isNotNull()
+    x, y = F.when(both, F.col(a)), F.when(both, F.col(b))
+    return F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+
+
 def correlation_pairs(df: DataFrame, variables: list[str]) -> DataFrame:
     """Pairwise-complete Pearson correlation of every ordered pair, in one aggregate."""
     aggs = []
     for i, a in enumerate(variables):
         for b in variables[i:]:
             both = F.col(a).isNotNull() & F.col(b).isNotNull()
-            aggs += [F.count_if(both).alias(f"n|{a}|{b}"), F.corr(a, b).alias(f"c|{a}|{b}")]
+            aggs += [F.count_if(both).alias(f"n|{a}|{b}"), correlation(a, b).alias(f"c|{a}|{b}")]
     wide = df.agg(*aggs)
     entries = []
     for i, a in enumerate(variables):

@@ -11,13 +11,17 @@ so a stopped run resumes at the first year without committed output.
 
 from __future__ import annotations
 
+import hashlib
 import itertools
 import logging
 import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
+from pyspark.ml import Estimator
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -137,12 +141,20 @@ def enet_fits(blocks: dict[int, mom.Moments], years, p: int) -> dict[int, Linear
 
 # ------------------------------------------------------------ fold runner
 
+def input_key(panel: DataFrame, parameters: object = None) -> str:
+    """A name for the content of ``panel``, whatever its row order, and the parameters."""
+    rows = panel.select(F.xxhash64(*sorted(panel.columns)).alias("h")).agg(
+        F.count("*"), F.sum(F.col("h").cast("decimal(38,0)"))).first()
+    return hashlib.sha256(repr((*rows, parameters)).encode()).hexdigest()[:16]
+
+
 def run_folds(spark: SparkSession, name: str, predict_year, years=EVALUATION_YEARS,
-              output_dir: str | None = None) -> DataFrame:
+              output_dir: str | None = None, key: str = "") -> DataFrame:
     """Predictions of every evaluation year, resumable per year.
 
     With an output folder, each year's predictions are written to
-    ``predictions/model=<name>/evaluation_year=<Y>/run=<id>``; a year that
+    ``predictions/model=<name>/input=<key>/evaluation_year=<Y>/run=<id>``;
+    ``key`` tells inputs and parameters apart (see ``input_key``). A year that
     already has a committed run is not recomputed. ``predict_year(Y)``
     returns that year's prediction DataFrame.
     """
@@ -156,7 +168,7 @@ def run_folds(spark: SparkSession, name: str, predict_year, years=EVALUATION_YEA
         return out
     paths = []
     for y in years:
-        folder = f"{root.rstrip('/')}/predictions/model={name}/evaluation_year={y}"
+        folder = f"{root.rstrip('/')}/predictions/model={name}/input={key}/evaluation_year={y}"
         done = sinks.completed_runs(spark, folder)
         if not done:
             preds = predict_year(y)
@@ -181,7 +193,7 @@ def _linear_job(spark, source_dir, name, fitter, output_dir):
     def predict_year(y):
         return linear_predictions(panel, {y: fits[y]}) if y in fits else None
 
-    return run_folds(spark, name, predict_year, output_dir=output_dir)
+    return run_folds(spark, name, predict_year, output_dir=output_dir, key=input_key(panel))
 
 
 def walk_forward_ols(spark: SparkSession, source_dir: str,
@@ -196,19 +208,37 @@ def walk_forward_enet(spark: SparkSession, source_dir: str,
     return _linear_job(spark, source_dir, "enet", enet_fits, output_dir)
 
 
-def walk_forward(spark: SparkSession, source_dir: str, family: str = "ols",
+def walk_forward_estimator(spark: SparkSession, source_dir: str, estimator: Estimator) -> DataFrame:
+    """Yearly expanding-window forecasts of any MLlib regressor."""
+    panel = standardized_panel(spark, source_dir)
+    data = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(panel)
+    parts = []
+    for year in EVALUATION_YEARS:
+        earlier = data.where((F.col("year") < year) & F.col(TARGET).isNotNull())
+        parts.append(estimator.fit(earlier, {estimator.getParam("labelCol"): TARGET}).transform(
+            data.where(F.col("year") == year)).select(
+            F.col("year").alias("evaluation_year"), "crsp_fundno",
+            F.col("prediction").alias("predicted_alpha")).distinct())
+    return reduce(DataFrame.unionByName, parts)
+
+
+def walk_forward(spark: SparkSession, source_dir: str, family: str | Estimator = "ols",
                  top: float = 0.10) -> DataFrame:
     """Entry point: every year's predictions of one model family plus the top decile.
 
     ``family`` names a walk-forward job (``ols``, ``enet``, ``lasso``,
-    ``forest``, ``boosted``, ``feedforward``, ``lstm``). ``in_top_decile`` marks the funds
+    ``forest``, ``boosted``) or is an MLlib estimator that reads ``features`` and
+    predicts the target column; it is fitted anew for every year. ``in_top_decile`` marks the funds
     ranked within the top ``top`` share of their year (ties by fund id).
     """
-    # Importing the tree and network jobs registers their families.
-    from fundlens.plans import networks, trees
-
-    del networks, trees
-    preds = FAMILIES[family](spark, source_dir)
+    if isinstance(family, Estimator):
+        preds, family = walk_forward_estimator(spark, source_dir, family), type(family).__name__
+    else:
+        # Importing the tree jobs registers their families.
+        from fundlens.plans import trees
+
+        del trees
+        preds = FAMILIES[family](spark, source_dir)
     order = Window.partitionBy("evaluation_year").orderBy(
         F.col("predicted_alpha").desc_nulls_last(), "crsp_fundno")
     n = F.count(F.lit(1)).over(Window.partitionBy("evaluation_year"))
@@ -223,19 +253,20 @@ def tune_hyperparameters(spark: SparkSession, source_dir: str,
 
     For the elastic net the whole grid (11 mixing weights x 100 penalties) is
     scored from the yearly moments: one pass over the panel for all folds
-    and trials. The network families (``feedforward``, ``lstm``) train all
-    their trials of all folds together; ``params`` describes each trial.
+    and trials. The tree families (``forest``, ``boosted``) fit each trial of their
+    grid; ``params`` describes it.
     """
     schema = ("model string, evaluation_year int, trial_id int, alpha double, lambda double, "
               "params string, validation_mse double")
-    if family in ("feedforward", "lstm"):
-        from fundlens.plans.networks import network_trials
-
-        trials = network_trials(spark, source_dir, family)
-        return trials.select("model", "evaluation_year", "trial_id",
-                             F.lit(None).cast("double").alias("alpha"),
-                             F.lit(None).cast("double").alias("lambda"), "params",
-                             "validation_mse")
+    if family in ("forest", "boosted"):
+        from fundlens.plans.trees import tree_trials
+
+        rows = [(family, y, t["trial_id"], None, None,
+                 ", ".join(f"{k}={v}" for k, v in t["params"].items()), float(t["mse"]))
+                for y, trials in tree_trials(spark, source_dir, family).items() for t in trials]
+        return spark.createDataFrame(rows, schema)
+    if family != "enet":
+        raise ValueError(f"{family} has no parameters to tune")
     panel = standardized_panel(spark, source_dir)
     blocks = mom.yearly_moments(panel, FEATURES, TARGET)
     rows = []
@@ -307,7 +338,7 @@ def walk_forward_lasso(spark: SparkSession, source_dir: str,
     def predict_year(y):
         return linear_predictions(wide, {y: fits[y]}, terms) if y in fits else None
 
-    return run_folds(spark, "lasso", predict_year, output_dir=output_dir)
+    return run_folds(spark, "lasso", predict_year, output_dir=output_dir, key=input_key(panel))
 
 
 def lasso_paths(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -153,9 +153,9 @@ def repeated_forecast_keys(forecasts: DataFrame) -> DataFrame:
             .where(F.col("count") > 1))
 
 
-def validate_unique_forecasts(forecasts: DataFrame, show: int = 20) -> None:
-    """Fail, naming some of them, when forecast keys repeat."""
-    repeated = repeated_forecast_keys(forecasts).limit(show).collect()
-    if repeated:
-        keys = ", ".join(f"({r.model}, {r.caldt}, {r.fundno})x{r['count']}" for r in repeated)
-        raise ValueError(f"forecast keys repeat: {keys}")
+def validate_unique_forecasts(forecasts: DataFrame) -> None:
+    """Fail, naming all of them, when forecast keys repeat."""
+    keys = [f"({r.model}, {r.caldt}, {r.fundno})x{r['count']}"
+            for r in repeated_forecast_keys(forecasts).toLocalIterator()]
+    if keys:
+        raise ValueError(f"forecast keys repeat: {', '.join(keys)}")

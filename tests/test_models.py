@@ -84,7 +84,7 @@ def test_elastic_net_meets_optimality_conditions():
     z = (x - x.mean(axis=0)) / sd
     beta = coef * sd
     resid = (y - y.mean()) - z @ beta
-    grad = z.T @ resid / len(y) - lam * (1 - alpha) * beta
+    grad = z.T @ resid / len(y) - lam * (1 - alpha) / y.std() * beta
     for g, b in zip(grad, beta):
         if b != 0:
             assert g == pytest.approx(lam * alpha * np.sign(b), abs=1e-6)
