@@ -4,13 +4,14 @@ A text becomes the set of its five-word shingles. Its signature is read in sever
 orders, the trees of the forest. Sorted by such an order, texts that share a long
 prefix are neighbours: a region is a stretch of neighbours whose common prefix is
 as short as its number of texts allows, so dense regions are cut deeper than thin
-ones. Within a region, texts with similar signatures are compared on their full
-sets, and links join documents into groups.
+ones. Within a region, texts with similar signatures form clusters; these are the
+same in every tree, so each is compared on the full sets only once. Links between
+similar sets join documents into groups.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -63,42 +64,92 @@ def sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values, offsets = shingle_sets(Words(batch.column("text"), lower=True))
         size = np.diff(offsets)
         full = np.flatnonzero(size)
-        places, sums = [None] * len(size), np.zeros((2, len(size)), np.uint64)
+        places, marks = [None] * len(size), [None] * len(size)
+        sums = np.zeros((2, len(size)), np.uint64)
         if len(full):
             bounds = np.append(offsets[:-1][full], len(values))
             for row, signature in zip(full, signatures(values, bounds), strict=True):
                 places[row] = signature.view(np.int32)
+                marks[row] = signature.astype(np.uint8).tobytes()
             for k in range(2):
                 sums[k, full] = np.add.reduceat(mix(values + np.uint64(k)), bounds[:-1])
         yield pa.RecordBatch.from_arrays([
             batch.column("doc_id"), batch.column("id"), batch.column("tie"), pa.array(size),
             pa.array(sums[0].view(np.int64)), pa.array(sums[1].view(np.int64)),
-            pa.array(places, pa.list_(pa.int32()))],
-            ["doc_id", "id", "tie", "n", "s1", "s2", "signature"])
+            pa.array(places, pa.list_(pa.int32())), pa.array(marks, pa.binary())],
+            ["doc_id", "id", "tie", "n", "s1", "s2", "signature", "marks"])
 
 
-def regional_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per text and region it lies in, with signature and set."""
+def spanning_links(n: int, similar: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
+    """Links that connect all similar ones of ``n`` texts, found breadth first.
+
+    ``similar`` tells which of some texts a text is similar to. Texts that are
+    connected already are not compared again, so a large group of near copies
+    takes few comparisons.
+    """
+    left, out = np.arange(n), []
+    while len(left) > 1:
+        queue, left = [int(left[0])], left[1:]
+        while queue and len(left):
+            text = queue.pop()
+            hit = similar(text, left)
+            found = left[hit].tolist()
+            out += [(text, other) for other in found]
+            queue += found
+            left = left[~hit]
+    return out
+
+
+def sizes_allow(sizes: np.ndarray, text: int, others: np.ndarray) -> np.ndarray:
+    """Whether sets of such sizes can be similar at all."""
+    return (100 * np.minimum(sizes[others], sizes[text])
+            >= SIMILAR * np.maximum(sizes[others], sizes[text]))
+
+
+def clusters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(cluster, id, tie): texts of a region that similar signatures connect.
+
+    A cluster is named by its members, so it has the same name in every region.
+    """
+    for batch in batches:
+        members = batch.column("members")
+        ends = np.cumsum(members.value_lengths().to_numpy(zero_copy_only=False))
+        ids, ties, sizes, marks = members.flatten().flatten()
+        ids, ties, sizes = ids.to_numpy(), ties.to_numpy(), sizes.to_numpy()
+        marks = np.frombuffer(b"".join(marks.to_pylist()), np.uint8).reshape(-1, TREES * DEPTH)
+        group = np.arange(len(ids))
+        for start, end in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True):
+            size, mark = sizes[start:end], marks[start:end]
+            for a, b in spanning_links(end - start, lambda text, others, size=size, mark=mark: (
+                    sizes_allow(size, text, others)
+                    & ((mark[others] == mark[text]).sum(axis=1) >= LIKELY * TREES * DEPTH))):
+                group[start + b] = group[start + a]
+        name = np.zeros(len(ids), np.uint64)
+        np.add.at(name, group, mix(mix(ids.view(np.uint64)) + ties.view(np.uint64)))
+        kept = np.flatnonzero(np.bincount(group, minlength=len(ids))[group] > 1)
+        yield pa.RecordBatch.from_arrays([
+            pa.array(name[group[kept]].view(np.int64)), pa.array(ids[kept]), pa.array(ties[kept])],
+            ["cluster", "id", "tie"])
+
+
+def cluster_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per text and cluster it belongs to, with its set."""
     for batch in slices(batches):
         values, offsets = shingle_sets(Words(batch.column("text"), lower=True))
-        # 40 bits tell the shingles of one region apart.
+        # 40 bits tell the shingles of one cluster apart.
         data = np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
         sets = [data[a * 5:b * 5] for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(),
                                                   strict=True)]
-        regions = batch.column("regions")
+        names = batch.column("clusters")
         owner = pa.array(np.repeat(np.arange(batch.num_rows),
-                                   regions.value_lengths().to_numpy(zero_copy_only=False)))
+                                   names.value_lengths().to_numpy(zero_copy_only=False)))
         yield pa.RecordBatch.from_arrays([
-            regions.flatten(), batch.column("id").take(owner), batch.column("signature").take(owner),
-            pa.array(sets, pa.binary()).take(owner)], ["region", "id", "signature", "shingles"])
-
+            names.flatten(), batch.column("id").take(owner), pa.array(sets, pa.binary()).take(owner)],
+            ["cluster", "id", "shingles"])
 
-def links_in_region(texts: pd.DataFrame) -> pd.DataFrame:
-    """Links that connect all similar texts of a region.
 
-    Two texts are compared if their signatures may allow it and no links connect
-    them yet; a link between connected texts would not change any group.
-    """
+def links_in_cluster(texts: pd.DataFrame) -> pd.DataFrame:
+    """Links (a, b) that connect all texts of a cluster whose full sets are similar."""
     raw = [np.frombuffer(s, np.uint8).reshape(-1, 5) for s in texts["shingles"]]
     sizes = np.array([len(x) for x in raw])
     wide = np.zeros((sizes.sum(), 8), np.uint8)
@@ -106,25 +157,23 @@ def links_in_region(texts: pd.DataFrame) -> pd.DataFrame:
     shingles = np.unique(wide.view(np.uint64).ravel(), return_inverse=True)[1]
     ends = sizes.cumsum()
     marked = np.zeros(shingles.max() + 1, bool)
-    places = np.stack(texts["signature"].to_numpy()).astype(np.int32).astype(np.uint8)
-    group, ids, out = np.arange(len(texts)), texts["id"].to_numpy(), []
-    for i in range(1, len(texts)):
-        near = np.flatnonzero(group[:i] != group[i])
-        near = near[100 * np.minimum(sizes[near], sizes[i]) >= SIMILAR * np.maximum(sizes[near], sizes[i])]
-        near = near[(places[near] == places[i]).mean(axis=1) >= LIKELY]
-        if not len(near):
-            continue
-        own = shingles[ends[i] - sizes[i]:ends[i]]
-        marked[own] = True
-        at = np.arange(sizes[near].sum()) + np.repeat(ends[near] - sizes[near].cumsum(), sizes[near])
-        common = np.add.reduceat(marked[shingles[at]].astype(np.int64),
-                                 sizes[near].cumsum() - sizes[near])
-        marked[own] = False
-        for j in near[100 * common >= SIMILAR * (sizes[near] + sizes[i] - common)]:
-            if group[j] != group[i]:
-                out.append((ids[i], ids[j]))
-                group[group == group[j]] = group[i]
-    return pd.DataFrame(out, columns=["a", "b"], dtype="int64")
+
+    def similar(text: int, others: np.ndarray) -> np.ndarray:
+        hit = sizes_allow(sizes, text, others)
+        near = others[hit]
+        if len(near):
+            own = shingles[ends[text] - sizes[text]:ends[text]]
+            marked[own] = True
+            before = sizes[near].cumsum() - sizes[near]
+            at = np.arange(sizes[near].sum()) + np.repeat(ends[near] - sizes[near] - before, sizes[near])
+            common = np.add.reduceat(marked[shingles[at]].astype(np.int64), before)
+            marked[own] = False
+            hit[hit] = 100 * common >= SIMILAR * (sizes[near] + sizes[text] - common)
+        return hit
+
+    ids = texts["id"].to_numpy()
+    return pd.DataFrame([(ids[a], ids[b]) for a, b in spanning_links(len(texts), similar)],
+                        columns=["a", "b"], dtype="int64")
 
 
 def regions(texts: DataFrame) -> DataFrame:
@@ -180,17 +229,20 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
                        F.coalesce("text", F.lit("")).alias("text"))
     rows = rows.withColumn("tie", F.xxhash64("text"))
     made = stored(rows.mapInArrow(
-        sketches, "doc_id long, id long, tie long, n long, s1 long, s2 long, signature array<int>"),
-        "sketches")
+        sketches, "doc_id long, id long, tie long, n long, s1 long, s2 long, signature array<int>, "
+        "marks binary"), "sketches")
     texts = made.filter("n > 0").groupBy("s1", "s2").agg(
-        F.min(F.struct("id", "tie")).alias("first"), F.first("signature").alias("signature"))
-    texts = stored(texts.select("s1", "s2", "first.id", "first.tie", "signature"), "texts")
-
-    placed = regions(texts).groupBy("id", "tie").agg(F.collect_list("region").alias("regions"))
-    placed = placed.join(texts.select("id", "tie", "signature"), ["id", "tie"])
-    once = rows.select("id", "tie", "text").join(placed, ["id", "tie"])
-    links = (once.mapInArrow(regional_sets, "region long, id long, signature array<int>, shingles binary")
-             .groupBy("region").applyInPandas(links_in_region, "a long, b long"))
+        F.min(F.struct("id", "tie")).alias("first"), F.first("n").alias("n"),
+        F.first("signature").alias("signature"), F.first("marks").alias("marks"))
+    texts = stored(texts.select("s1", "s2", "first.id", "first.tie", "n", "signature", "marks"), "texts")
+
+    near = regions(texts).join(texts.select("id", "tie", "n", "marks"), ["id", "tie"]).groupBy("region").agg(
+        F.collect_list(F.struct("id", "tie", "n", "marks")).alias("members")).select("members")
+    near = near.mapInArrow(clusters, "cluster long, id long, tie long").distinct().groupBy("id", "tie").agg(
+        F.collect_list("cluster").alias("clusters"))
+    links = (rows.select("id", "tie", "text").join(near, ["id", "tie"])
+             .mapInArrow(cluster_sets, "cluster long, id long, shingles binary")
+             .groupBy("cluster").applyInPandas(links_in_cluster, "a long, b long"))
     # A document leads to the first one with its set.
     copies = made.filter("n > 0").select("id", "s1", "s2").join(
         texts.select("s1", "s2", F.col("id").alias("first")), ["s1", "s2"]).select(
