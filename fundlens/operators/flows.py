@@ -50,15 +50,15 @@ def winsorize_by_date(df: DataFrame, value: str = "flow", out: str = "flow_w",
     """Clamp ``value`` to its date's ``probs`` quantiles (type 7) across funds.
 
     ``population`` (default ``df``) supplies the values the quantiles are taken
-    over. The per-date bounds are one row per date, so the join back is a
-    broadcast chosen by AQE from the measured size. Null stays null.
+    over. The bounds are one row per calendar date, so they are broadcast and the
+    rows stay partitioned by fund. Null stays null.
     """
     bounds = exact_quantiles(population if population is not None else df, [DATE], value,
                              list(probs), accuracy).select(DATE, F.col("q0").alias("_lo"),
                                                            F.col("q1").alias("_hi"))
     x = F.col(value)
     clamped = F.when(x.isNotNull(), F.least(F.greatest(x, F.col("_lo")), F.col("_hi")))
-    return df.join(bounds, DATE, "left").withColumn(out, clamped).drop("_lo", "_hi")
+    return df.join(F.broadcast(bounds), DATE, "left").withColumn(out, clamped).drop("_lo", "_hi")
 
 
 def annual_flows(flows: DataFrame, value: str = "flow_w", min_months: int = MIN_MONTHS) -> DataFrame:
