@@ -7,6 +7,10 @@ as short as its number of texts allows, so dense regions are cut deeper than thi
 ones. Within a region, texts with similar signatures form clusters; these are the
 same in every tree, so each is compared on the full sets only once. Links between
 similar sets join documents into groups.
+
+Cutting deeper can part similar texts, for example among many that share a template.
+Texts from stretches that had to be cut are therefore also searched by their rarest
+shingles, of which two similar sets always share one.
 """
 
 from __future__ import annotations
@@ -28,6 +32,8 @@ SIMILAR = 75
 TREES, DEPTH = 8, 8
 # Texts in a region. Larger stretches are cut at a longer prefix.
 REGION = 1024
+# Texts whose shingles tell which ones are common, and how many of these are told apart.
+SAMPLE, COMMON = 5000, 2 ** 17
 # Signatures agree in at least this share of places if sets are similar; the sets
 # decide. Four standard deviations below the threshold.
 LIKELY = 0.53
@@ -110,12 +116,13 @@ def clusters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(cluster, id, tie): texts of a region that similar signatures connect.
 
     A cluster is named by its members, so it has the same name in every region.
+    Clusters within one component have nothing to add.
     """
     for batch in batches:
         members = batch.column("members")
         ends = np.cumsum(members.value_lengths().to_numpy(zero_copy_only=False))
-        ids, ties, sizes, marks = members.flatten().flatten()
-        ids, ties, sizes = ids.to_numpy(), ties.to_numpy(), sizes.to_numpy()
+        ids, ties, sizes, marks, known = members.flatten().flatten()
+        ids, ties, sizes, known = ids.to_numpy(), ties.to_numpy(), sizes.to_numpy(), known.to_numpy()
         marks = np.frombuffer(b"".join(marks.to_pylist()), np.uint8).reshape(-1, TREES * DEPTH)
         group = np.arange(len(ids))
         for start, end in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True):
@@ -126,7 +133,10 @@ def clusters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 group[start + b] = group[start + a]
         name = np.zeros(len(ids), np.uint64)
         np.add.at(name, group, mix(mix(ids.view(np.uint64)) + ties.view(np.uint64)))
-        kept = np.flatnonzero(np.bincount(group, minlength=len(ids))[group] > 1)
+        low, high = known.copy(), known.copy()
+        np.minimum.at(low, group, known)
+        np.maximum.at(high, group, known)
+        kept = np.flatnonzero((low < high)[group])
         yield pa.RecordBatch.from_arrays([
             pa.array(name[group[kept]].view(np.int64)), pa.array(ids[kept]), pa.array(ties[kept])],
             ["cluster", "id", "tie"])
@@ -176,15 +186,18 @@ def links_in_cluster(texts: pd.DataFrame) -> pd.DataFrame:
                         columns=["a", "b"], dtype="int64")
 
 
-def regions(texts: DataFrame) -> DataFrame:
+def regions(texts: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """(region, id, tie): stretches of neighbours in each tree, two texts at least.
 
+    Also returns (id, tie) of the texts from stretches too large for one region, if any.
+
     Texts that share a prefix too common for one region are told apart by the next
     place. Those that agree in a whole tree are dealt to several regions, each of
     which also gets the smallest of them.
     """
     trees = F.array(*[F.slice("signature", tree * DEPTH + 1, DEPTH) for tree in range(TREES)])
     left, found = texts.select("id", "tie", F.posexplode(trees).alias("tree", "places")), []
+    crowded = None
     for depth in range(1, DEPTH + 1):
         left = left.withColumn("region", F.xxhash64("tree", F.slice("places", 1, depth)))
         counts = left.groupBy("region").agg(
@@ -197,16 +210,94 @@ def regions(texts: DataFrame) -> DataFrame:
         found.append(left.join(fit.select("region"), "region").select("region", "id", "tie"))
         wide = counts.filter(F.col("n") > REGION).select("region", "n", "head")
         if not wide.limit(1).count():
-            return union(found)
+            return union(found), crowded
         left = stored(left.join(wide.select("region"), "region")
                       .select("id", "tie", "tree", "places", "region"), "wide-regions")
+        if crowded is None:
+            crowded = left.select("id", "tie").distinct()
     parts = F.ceil(F.col("n") * 2 / REGION)
     is_head = (F.col("id") == F.col("head.id")) & (F.col("tie") == F.col("head.tie"))
     part = F.explode(F.when(is_head, F.sequence(F.lit(0).cast("long"), parts - 1)).otherwise(
         F.array(F.pmod(F.xxhash64("id", "tie"), parts))))
     found.append(left.join(wide, "region").select("region", "id", "tie", part.alias("part"))
                  .select(F.xxhash64("region", "part").alias("region"), "id", "tie"))
-    return union(found)
+    return union(found), crowded
+
+
+def all_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches):
+        values, _ = shingle_sets(Words(batch.column("text"), lower=True))
+        yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64))], ["shingle"])
+
+
+def rarest_shingles(common: np.ndarray, ranks: np.ndarray) -> Callable:
+    """Makes (shingle, id, tie, component, leads) of the rarest shingles of each text.
+
+    Of two similar sets, the larger has at most a quarter of its shingles for itself,
+    and the smaller at most a seventh. One more than that many, taken in the same order
+    from both, must therefore have a shingle in common. ``leads`` marks those that the
+    text needs as the smaller one. ``common`` are sorted shingles that come late in the
+    order, by their rank.
+    """
+    def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            values, offsets = shingle_sets(Words(batch.column("text"), lower=True))
+            sizes = np.diff(offsets)
+            text = np.repeat(np.arange(len(sizes)), sizes)
+            rank = np.zeros(len(values), np.int64)
+            if len(common):
+                at = np.minimum(np.searchsorted(common, values), len(common) - 1)
+                rank = np.where(common[at] == values, ranks[at], 0)
+            values = values[np.lexsort((values, rank, text))]
+            place = np.arange(len(values)) - offsets[text]
+            larger = sizes + 1 + (-SIMILAR * sizes) // 100
+            smaller = sizes + 1 + (-2 * SIMILAR * sizes) // (100 + SIMILAR)
+            kept = np.flatnonzero(place < larger[text])
+            owner = text[kept]
+            yield pa.RecordBatch.from_arrays([
+                pa.array(values[kept].view(np.int64)),
+                *[batch.column(name).take(pa.array(owner)) for name in ("id", "tie", "component")],
+                pa.array(place[kept] < smaller[owner])], ["shingle", "id", "tie", "component", "leads"])
+    return take
+
+
+def exact_regions(texts: DataFrame) -> DataFrame:
+    """(region, id, tie) such that all similar texts of different components meet in one.
+
+    Texts (id, tie, text, component) meet at each of their rarest shingles. Where more
+    than a region holds meet, they are dealt to blocks, and every two blocks are a region.
+    """
+    share = F.pmod(F.xxhash64("id", "tie"), F.lit(-(-texts.count() // SAMPLE) or 1))
+    common = (texts.filter(share == 0).mapInArrow(all_shingles, "shingle long").groupBy("shingle").count()
+              .filter("count > 2").orderBy(F.desc("count"), "shingle").limit(COMMON).toPandas())
+    shingles = common["shingle"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(shingles)
+    places = stored(texts.mapInArrow(rarest_shingles(shingles[order], len(order) - order),
+                                     "shingle long, id long, tie long, component long, leads boolean"),
+                    "rarest-shingles")
+    met = places.groupBy("shingle").agg(
+        F.count("*").alias("n"), F.sum(F.xxhash64("id", "tie").cast("decimal(38,0)")).alias("members"),
+        F.min("component").alias("low"), F.max("component").alias("high"), F.max("leads").alias("leads"))
+    met = met.filter("leads and low < high").groupBy("n", "members").agg(F.min("shingle").alias("shingle"))
+    blocks = F.when(F.col("n") > REGION, F.ceil(F.col("n") * 2 / REGION)).otherwise(F.lit(1))
+    dealt = places.join(met.select("shingle", blocks.alias("blocks")), "shingle").select(
+        "shingle", "id", "tie", "blocks", F.pmod(F.xxhash64("id", "tie"), "blocks").alias("block"))
+    others = F.when(F.col("blocks") == 1, F.array(F.lit(0).cast("long"))).otherwise(
+        F.array_remove(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), F.col("block")))
+    return dealt.select("shingle", "id", "tie", "block", F.explode(others).alias("other")).select(
+        F.xxhash64("shingle", F.least("block", "other"), F.greatest("block", "other")).alias("region"),
+        "id", "tie")
+
+
+def links_in_regions(rows: DataFrame, texts: DataFrame, near: DataFrame) -> DataFrame:
+    """Links (a, b) between similar texts (id, tie, n, marks, component) that share a region."""
+    near = near.join(texts, ["id", "tie"]).groupBy("region").agg(
+        F.collect_list(F.struct("id", "tie", "n", "marks", "component")).alias("members")).select("members")
+    near = near.mapInArrow(clusters, "cluster long, id long, tie long").distinct().groupBy("id", "tie").agg(
+        F.collect_list("cluster").alias("clusters"))
+    return (rows.select("id", "tie", "text").join(near, ["id", "tie"])
+            .mapInArrow(cluster_sets, "cluster long, id long, shingles binary")
+            .groupBy("cluster").applyInPandas(links_in_cluster, "a long, b long"))
 
 
 def union(tables: list[DataFrame]) -> DataFrame:
@@ -236,18 +327,20 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         F.first("signature").alias("signature"), F.first("marks").alias("marks"))
     texts = stored(texts.select("s1", "s2", "first.id", "first.tie", "n", "signature", "marks"), "texts")
 
-    near = regions(texts).join(texts.select("id", "tie", "n", "marks"), ["id", "tie"]).groupBy("region").agg(
-        F.collect_list(F.struct("id", "tie", "n", "marks")).alias("members")).select("members")
-    near = near.mapInArrow(clusters, "cluster long, id long, tie long").distinct().groupBy("id", "tie").agg(
-        F.collect_list("cluster").alias("clusters"))
-    links = (rows.select("id", "tie", "text").join(near, ["id", "tie"])
-             .mapInArrow(cluster_sets, "cluster long, id long, shingles binary")
-             .groupBy("cluster").applyInPandas(links_in_cluster, "a long, b long"))
+    near, crowded = regions(texts)
+    sets = texts.select("id", "tie", "n", "marks")
+    links = links_in_regions(rows, sets.withColumn("component", F.col("id")), near)
     # A document leads to the first one with its set.
     copies = made.filter("n > 0").select("id", "s1", "s2").join(
         texts.select("s1", "s2", F.col("id").alias("first")), ["s1", "s2"]).select(
         F.col("id").alias("a"), F.col("first").alias("b"))
     groups = connected_components(links.union(copies))
+    if crowded is not None:
+        crowded = stored(crowded.join(groups, "id", "left").select(
+            "id", "tie", F.coalesce("component", "id").alias("component")), "crowded")
+        near = exact_regions(rows.select("id", "tie", "text").join(crowded, ["id", "tie"]))
+        links = links_in_regions(rows, sets.join(crowded, ["id", "tie"]), near)
+        groups = connected_components(links.union(groups.select("id", "component")))
     component = F.coalesce("component", "id")
     return made.join(groups, "id", "left").select(
         "doc_id", "tie", F.col("n").alias("n_shingles"),

@@ -109,6 +109,21 @@ def test_crowded_regions_are_cut_deeper(spark, monkeypatch):
     assert {r["component_id"] for r in got} == {0}
 
 
+def test_near_copies_are_found_among_many_texts_with_one_template(spark, monkeypatch):
+    template, texts = [f"t{i}" for i in range(160)], []
+    for i in range(120):
+        own = [f"o{i}x{j}" for j in range(40)]
+        texts += [template + own, template + [f"c{i}" if j % 8 == 4 else x for j, x in enumerate(own)]]
+    sets = [{tuple(x[j:j + 5]) for j in range(len(x) - 4)} for x in texts]
+    similar = [(a, b) for b in range(len(sets)) for a in range(b)
+               if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    assert similar == [(i, i + 1) for i in range(0, 240, 2)]
+    monkeypatch.setattr(near_duplicates, "REGION", 16)
+    rows = [(i, " ".join(x), None, None, None) for i, x in enumerate(texts)]
+    got = near_duplicate_table(documents(spark, rows)).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == {i: i - i % 2 for i in range(240)}
+
+
 def test_one_document_of_a_group_stays_with_its_columns(spark):
     docs = with_clashing_columns(documents(spark))
     kept = drop_near_duplicates(docs)
