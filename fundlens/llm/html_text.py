@@ -27,6 +27,9 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "
 # Elements that a new one of the same kind closes.
 SIBLINGS = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 CONTENT = {"article", "main"}
+# Elements that hold one piece of an article, not the whole.
+BLOCKS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "ul", "ol", "dl", "dt", "dd", "tr", "table", "tbody",
+          "blockquote", "pre", "figure", "figcaption", "header", "hgroup"} | INLINE
 OUTSIDE = {"head", "title", "nav", "footer", "aside", "form", "script", "style", "noscript", "template",
            "iframe", "button", "select", "textarea", "svg", "menu", "dialog", "object", "canvas"}
 ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "form"}
@@ -129,10 +132,14 @@ def main_text(html: str | None) -> str:
             mass.update(dict.fromkeys(around, len(text)))
     total = sum(len(x[0]) for x, chosen in zip(lines, content, strict=True) if chosen)
     # Elements are numbered as they open, so the last that holds enough is the innermost.
-    region = max((x for x, held in mass.items() if held >= SHARE * total), default=0)
-    around = next((x[2] for x in lines if region in x[2]), ())
-    region = next((x for x in reversed(around[:around.index(region) + 1] if region else ())
-                   if page.names[x] in CONTENT), region)
+    # A page that marks its article is taken at its word, whatever little is outside.
+    region = max((x for x, held in mass.items() if held >= SHARE * total and page.names[x] in CONTENT),
+                 default=0) or max((x for x, held in mass.items() if held == total), default=0)
+    if page.names.get(region) in BLOCKS:
+        # A single block is no region: its neighbours belong to the article too.
+        around = next(x[2] for x in lines if region in x[2])
+        region = next((x for x in reversed(around[:around.index(region)])
+                       if page.names[x] not in BLOCKS), 0)
     return "\n".join(text for text, _, inside, outside in lines
                      if not outside and (not region or region in inside))
 

@@ -129,3 +129,12 @@ def test_article_text(spark):
     got = extract_pages(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
     same_rows(got, [(1, "u", expected, len(expected)), (2, None, "", 0), (3, "v", "", 0),
                     (4, "w", "cut off", 7), (1, "u", expected, len(expected))])
+
+
+def test_pages_without_a_marked_article_keep_all_of_it():
+    long = "A long paragraph with many words in a row. " * 30
+    menu = "<nav><a href=x>Home</a><a href=y>News</a></nav>"
+    beside = f"<body>{menu}<h1>The title of it</h1><p>A lead, said first.</p><div><p>{long}</p><p>{long}</p></div>"
+    assert main_text(beside).split("\n") == ["The title of it", "A lead, said first.", long.strip(), long.strip()]
+    one = f"<body>{menu}<div><p>Short start.</p><p>{long}</p><p>Next.</p><p>Then.</p><p>Short end.</p></div>"
+    assert main_text(one).split("\n") == ["Short start.", long.strip(), "Next.", "Then.", "Short end."]
