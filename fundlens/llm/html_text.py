@@ -33,12 +33,14 @@ BLOCKS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "ul", "ol", "dl", "dt",
 OUTSIDE = {"head", "title", "nav", "footer", "aside", "form", "script", "style", "noscript", "template",
            "iframe", "button", "select", "textarea", "svg", "menu", "dialog", "object", "canvas"}
 ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "form"}
-# Names that sites give, as class or id, to what surrounds an article.
-NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|adsense|sponsor(?:ed)?|promo|banner|cookies?|consent"
-    r"|notices?|popup|modal|newsletter|subscribe|subscription|sidebar|menu|nav|navbar|navigation"
-    r"|breadcrumbs?|footer|masthead|comments?|respond|disqus|replies|related|share|sharing|social"
-    r"|widget|toolbar|pagination|pager|login|signup)(?:$|[\s_-])", re.IGNORECASE)
+# Names that sites give, as class or id, to what surrounds an article. A name counts as
+# a whole: "cookie-banner" and "site-footer" do, "with-sidebar" and "comments-open" do not.
+WORD = (r"(?:ads?|adverts?|advertisement|adsense|sponsor(?:ed)?|promo|banner|cookies?|consent"
+        r"|notices?|popup|modal|newsletter|subscribe|subscription|sidebar|menu|nav|navbar|navigation"
+        r"|breadcrumbs?|footer|masthead|comments?|respond|disqus|replies|related|share|sharing|social"
+        r"|widget|toolbar|pagination|pager|login|signup)")
+NAMES = re.compile(rf"(?<!\S)(?:(?:site|page|main|top|bottom|post|entry)[_-])?{WORD}(?:[_-]{WORD})*(?!\S)",
+                   re.IGNORECASE)
 SPREAD = 1.5
 SHARE = 0.9
 
@@ -50,6 +52,9 @@ class Lines(HTMLParser):
         super().__init__()
         self.open: list[tuple[str, int, bool]] = []
         self.names: dict[int, str] = {}
+        # Elements with a name of what surrounds articles, and those around the article.
+        self.named: set[int] = set()
+        self.article: tuple[int, ...] = ()
         self.lines: list[tuple[str, int, tuple[int, ...], bool]] = []
         self.parts: list[str] = []
         self.tags = self.made = 0
@@ -78,12 +83,32 @@ class Lines(HTMLParser):
         attrs = dict(attrs)
         inside = any(self.names[x[1]] in CONTENT for x in self.open)
         outside = (bool(self.open) and self.open[-1][2]) or tag in OUTSIDE or (
-            tag == "header" and not inside) or "hidden" in attrs or attrs.get("role") in ROLES or (
-            bool(attrs) and tag not in ("html", "body", "main") and any(
-                NAMES.search(attrs.get(x) or "") for x in ("class", "id")))
+            tag == "header" and not inside) or "hidden" in attrs or attrs.get("role") in ROLES
         self.made += 1
         self.names[self.made] = "main" if attrs.get("role") == "main" else tag
         self.open.append((tag, self.made, outside))
+        if attrs and tag not in ("html", "body", "main") and any(
+                NAMES.search(attrs.get(x) or "") for x in ("class", "id")):
+            self.named.add(self.made)
+        # The first main element, or else the first article; later ones may be comments.
+        kind = self.names[self.made]
+        if kind in CONTENT and not outside and (not self.article or (
+                kind == "main" and all(self.names[x] != "main" for x in self.article))):
+            self.article = tuple(x[1] for x in self.open)
+
+    def judged(self) -> list[tuple[str, int, tuple[int, ...], bool]]:
+        """The lines, those in elements named as surroundings marked as outside too.
+
+        A name does not count for an element around the article or, on pages that mark
+        none, around most of the text.
+        """
+        held: Counter = Counter()
+        for text, _, around, outside in self.lines:
+            if not outside:
+                held.update(dict.fromkeys((0, *around), len(text)))
+        named = {x for x in self.named if (x not in self.article if self.article else 2 * held[x] <= held[0])}
+        return [(text, tags, around, outside or not named.isdisjoint(around))
+                for text, tags, around, outside in self.lines]
 
     def handle_endtag(self, tag):
         self.tags += 1
@@ -118,7 +143,7 @@ def main_text(html: str | None) -> str:
     page.feed(html)
     page.close()
     page.end_line()
-    lines = page.lines
+    lines = page.judged()
     if not lines:
         return ""
     ratios = np.array([0 if outside else len(text) / max(1, tags) for text, tags, _, outside in lines])

@@ -138,3 +138,15 @@ def test_pages_without_a_marked_article_keep_all_of_it():
     assert main_text(beside).split("\n") == ["The title of it", "A lead, said first.", long.strip(), long.strip()]
     one = f"<body>{menu}<div><p>Short start.</p><p>{long}</p><p>Next.</p><p>Then.</p><p>Short end.</p></div>"
     assert main_text(one).split("\n") == ["Short start.", long.strip(), "Next.", "Then.", "Short end."]
+
+
+def test_pages_whose_layout_is_named_after_a_sidebar_keep_their_article():
+    text = "A paragraph of the article with many words in a row. " * 5
+    extra = '<div class="site-footer">All rights</div><div id="comments"><article><p>I agree!</p></article></div>'
+    for start, end in (('<div class="content with-sidebar">', "</div>"), ('<div class="sidebar">', "</div>"),
+                       ('<article class="post comments-open">', "</article>"),
+                       ('<div class="widget"><article>', "</article></div>")):
+        page = f"<body>{start}<p>{text}</p><p>{text}</p>{end}{extra}"
+        if "article" not in start:
+            page = page.replace("<article><p>I", "<p>I").replace("!</p></article>", "!</p>")
+        assert main_text(page).split("\n") == [text.strip()] * 2
