@@ -26,7 +26,9 @@ DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-# What may be an identifier in another notation: a word with six digits or an @.
+# What may be an identifier in another notation: groups of digits with six in all, or
+# a word with six digits or an @. Longer groups are numbers of their own.
+GROUPS = re.compile(r"(?<![^\x20\x09-\x0D(])\(?[0-9]{1,8}(?:[\x20()./-]{1,3}[0-9]{1,8})+(?![0-9A-Za-z])")
 LOOSE = re.compile(r"[^\x20\x09-\x0D]*[0-9@][^\x20\x09-\x0D]*")
 BEFORE = re.compile(r"([^\W\d_]+)\W+([^\W\d_]+)[\x20:=#(]*$")
 CONTEXT = 60
@@ -82,7 +84,12 @@ def joined(spans) -> str:
 def candidates(text: str, known) -> Iterator[tuple[str, str, str | None, int, int]]:
     """(pattern, identifier, kind, start, end) of known and of possible identifiers."""
     taken, at = [(a, b) for a, _, b in known], 0
-    loose = []
+    loose, start = [], 0
+    for a, b in [*taken, (len(text), len(text))]:
+        loose += [(m.start(), None, m.end()) for m in GROUPS.finditer(text, start, max(start, a))
+                  if " " in m[0] and sum("0" <= c <= "9" for c in m[0]) >= LEAST_DIGITS]
+        start = max(start, b)
+    taken = sorted(taken + [(a, b) for a, _, b in loose])
     for m in LOOSE.finditer(text):
         while at < len(taken) and taken[at][1] <= m.start():
             at += 1

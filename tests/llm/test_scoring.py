@@ -8,7 +8,7 @@ import numpy as np
 from fundlens.llm.decontamination import contamination_table, drop_contaminated
 from fundlens.llm.fm_index import FMIndex
 from fundlens.llm.html_text import extract_pages, main_text
-from fundlens.llm.personal_data import known_formats, personal_data_table, trusted_patterns
+from fundlens.llm.personal_data import candidates, known_formats, personal_data_table, trusted_patterns
 from fundlens.llm.toxicity import clause_scale, drop_toxic, toxicity_table
 from tests.llm.rows import documents, lower_ascii, same_rows, sample_rows, with_clashing_columns, words_of
 
@@ -150,3 +150,13 @@ def test_pages_whose_layout_is_named_after_a_sidebar_keep_their_article():
         if "article" not in start:
             page = page.replace("<article><p>I", "<p>I").replace("!</p></article>", "!</p>")
         assert main_text(page).split("\n") == [text.strip()] * 2
+
+
+def test_numbers_written_in_groups_are_candidates_as_a_whole():
+    # All numbers are made up for this test.
+    for number in ("030 123 4567", "(017) 555-7713", "0049 (0) 30 / 123 45 67", "030.123 4567"):
+        text = f"Please call me {number}, or write to a@b.org 12 34"
+        found = [x for x in candidates(text, known_formats(text)) if x[2] is None]
+        assert found == [("call me", number, None, 15, 15 + len(number))]
+    text = "Please call me 7536784127813051 4845168114407320"
+    assert [x[1] for x in candidates(text, [])] == ["7536784127813051"]
