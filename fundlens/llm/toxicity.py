@@ -1,10 +1,9 @@
-"""Toxicity by a weighted finite-state grammar over clauses.
+"""Toxicity by learned words and the clauses they stand in.
 
-Small transducers read a clause: one marks insults, words or stems learned from
-labelled documents; others mark threats, persons addressed, negation and reported
-speech. Composed, they turn each insult into a symbol that says in which company it
-occurs ("you are an idiot", "not an idiot", "he said: idiot"), and every symbol has
-a weight. The weights add up over the clauses of a document to a log-odds score.
+Words and stems get weights from labelled documents. Before each of them, the words
+of its clause are read for threats, persons addressed, negation and reported speech
+("you are an idiot", "not an idiot", "he said: idiot"), which scale the weight by fixed
+factors. The weights add up over a document to a log-odds score.
 """
 
 from __future__ import annotations
@@ -74,26 +73,31 @@ def clause_scale(text: str, at: int) -> float:
 
 
 def log_odds(text: str, insults: ahocorasick.Automaton, bias: float) -> float:
-    """Score of a text: each term counts once, and once more if it is repeated."""
+    """Score of a text: each term counts once, and once more if it is repeated.
+
+    Of all clauses with a term, the one that makes it weigh most decides.
+    """
     if not len(insults):
         return bias
     text = text.lower()
-    plain = " " + " ".join(WORD.findall(text)) + " "
+    words = list(WORD.finditer(text))
+    plain = " " + " ".join(m[0] for m in words) + " "
+    place_of, place = {}, 1
+    for m in words:
+        place_of[place] = m.start()
+        place += len(m[0]) + 1
     best: dict[str, float] = {}
     seen: Counter = Counter()
-    value_of = {}
-    for _, (_, term, value) in insults.iter(plain):
+    value_of, scale_at, scale_of = {}, {}, {}
+    for end, (length, term, value) in insults.iter(plain):
         seen[term] += 1
         value_of[term] = value
-    for term in seen:
-        at, scale = text.find(term.strip()), 0.0
-        for _ in range(3):
-            if at < 0:
-                break
-            scale = max(scale, clause_scale(text, at))
-            at = text.find(term.strip(), at + 1)
-        once, again = value_of[term]
-        best[term] = (once + again * (seen[term] > 1)) * (scale or 1.0)
+        at = place_of[end - length + 2]
+        if at not in scale_at:
+            scale_at[at] = clause_scale(text, at)
+        scale_of[term] = max(scale_of.get(term, 0.0), scale_at[at])
+    for term, (once, again) in value_of.items():
+        best[term] = (once + again * (seen[term] > 1)) * scale_of[term]
     return bias + sum(best.values())
 
 

@@ -9,7 +9,7 @@ from fundlens.llm.decontamination import contamination_table, drop_contaminated
 from fundlens.llm.fm_index import FMIndex
 from fundlens.llm.html_text import extract_pages, main_text
 from fundlens.llm.personal_data import candidates, known_formats, personal_data_table, trusted_patterns
-from fundlens.llm.toxicity import clause_scale, drop_toxic, toxicity_table
+from fundlens.llm.toxicity import automaton, clause_scale, drop_toxic, log_odds, toxicity_table
 from tests.llm.rows import documents, lower_ascii, same_rows, sample_rows, with_clashing_columns, words_of
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -160,3 +160,10 @@ def test_numbers_written_in_groups_are_candidates_as_a_whole():
         assert found == [("call me", number, None, 15, 15 + len(number))]
     text = "Please call me 7536784127813051 4845168114407320"
     assert [x[1] for x in candidates(text, [])] == ["7536784127813051"]
+
+
+def test_every_clause_with_a_term_is_judged():
+    # Made-up sentences and weights.
+    insults = automaton({"ass ": (1.0, 0.0), "idio": (2.0, 0.0)})
+    assert log_odds("A class, a class, a class. You ass!", insults, 0.0) == 1.2
+    assert log_odds("An idiot. An idiot. An idiot. An idiot. You idiot!", insults, 0.0) == 2.4
