@@ -1,8 +1,8 @@
 """Removal of long passages that an earlier document holds already.
 
-Documents are parsed relative to all others, in the manner of Lempel-Ziv: the text
-is cut greedily into factors, runs of overlapping 50-word windows that share one
-anchor, the rarest-looking short phrase within them. Equal passages are cut at the
+Each document is cut, from its own text alone, into factors: runs of overlapping
+50-word windows that share one anchor, the 8-word phrase with the smallest hash
+within them. Equal passages are cut at the
 same places in every document, so a factor is found in the index of all earlier
 documents by its hash alone. Where a copied passage begins or ends inside a
 factor, the windows of that factor are looked up one by one.
