@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fundlens.llm import (decontamination, fingerprints, html_text, line_dedup, mixing, near_duplicates,
-                          personal_data, sharding, substring_dedup, toxicity)
+                          personal_data, quality, sharding, source_divergence, substring_dedup, toxicity,
+                          whitening)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -61,3 +62,18 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix to target weights takes."""
     return mixing.mixing_table(table(spark, folder, "documents"))
+
+
+def source_divergence_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How the words of each source differ from those of the others of its language."""
+    return source_divergence.divergence_table(table(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first components of all embeddings, uncorrelated and of equal variance."""
+    return whitening.whitening_table(table(spark, folder, "embeddings"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is of good quality."""
+    return quality.quality_table(table(spark, folder, "documents"), table(spark, folder, "labels"))
