@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlens.llm.components import connected_components
+from fundlens.llm.key_filter import likely_partners
 from fundlens.llm.storage import stored
 from fundlens.llm.words import Words, mix, slices, spans
 
@@ -293,9 +294,9 @@ def links_in_regions(rows: DataFrame, texts: DataFrame, near: DataFrame) -> Data
     """Links (a, b) between similar texts (id, tie, n, marks, component) that share a region."""
     near = near.join(texts, ["id", "tie"]).groupBy("region").agg(
         F.collect_list(F.struct("id", "tie", "n", "marks", "component")).alias("members")).select("members")
-    near = near.mapInArrow(clusters, "cluster long, id long, tie long").distinct().groupBy("id", "tie").agg(
-        F.collect_list("cluster").alias("clusters"))
-    return (rows.select("id", "tie", "text").join(near, ["id", "tie"])
+    near = stored(near.mapInArrow(clusters, "cluster long, id long, tie long").distinct().groupBy(
+        "id", "tie").agg(F.collect_list("cluster").alias("clusters")), "clusters")
+    return (likely_partners(rows.select("id", "tie", "text"), near, ["id", "tie"]).join(near, ["id", "tie"])
             .mapInArrow(cluster_sets, "cluster long, id long, shingles binary")
             .groupBy("cluster").applyInPandas(links_in_cluster, "a long, b long"))
 
@@ -338,7 +339,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     if crowded is not None:
         crowded = stored(crowded.join(groups, "id", "left").select(
             "id", "tie", F.coalesce("component", "id").alias("component")), "crowded")
-        near = exact_regions(rows.select("id", "tie", "text").join(crowded, ["id", "tie"]))
+        near = exact_regions(likely_partners(rows.select("id", "tie", "text"), crowded, ["id", "tie"]).join(
+            crowded, ["id", "tie"]))
         links = links_in_regions(rows, sets.join(crowded, ["id", "tie"]), near)
         groups = connected_components(links.union(groups.select("id", "component")))
     component = F.coalesce("component", "id")

@@ -8,6 +8,7 @@ import numpy as np
 from fundlens.llm import near_duplicates
 from fundlens.llm.components import connected_components
 from fundlens.llm.cuckoo import build, contains, remove
+from fundlens.llm.key_filter import likely_partners
 from fundlens.llm.line_dedup import LineIndex, drop_known_lines, line_table
 from fundlens.llm.near_duplicates import drop_near_duplicates, near_duplicate_table
 from fundlens.llm.substring_dedup import passage_table
@@ -141,3 +142,16 @@ def test_empty_table(spark):
     nothing = documents(spark, [])
     for job in (line_table, passage_table, near_duplicate_table):
         assert job(nothing).count() == 0
+
+
+def test_rows_with_partners_pass_the_filter(spark, monkeypatch):
+    rows = spark.range(5000).selectExpr("id", "id % 7 as tie", "'text' as text")
+    keys = rows.filter("id % 50 = 3").select("id", "tie")
+    passed = likely_partners(rows, keys, ["id", "tie"])
+    assert passed.columns == rows.columns
+    assert passed.join(keys, ["id", "tie"]).count() == 100 and passed.count() < 120
+    # Few bits let more rows pass, and lose none.
+    monkeypatch.setattr("fundlens.llm.key_filter.FILTER_WORDS", 1)
+    assert 100 < likely_partners(rows, keys, ["id", "tie"]).join(keys, ["id", "tie"], "left").count() <= 5000
+    assert likely_partners(rows, keys, ["id", "tie"]).join(keys, ["id", "tie"]).count() == 100
+    assert likely_partners(rows, keys.limit(0), ["id", "tie"]).count() == 0
