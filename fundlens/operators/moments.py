@@ -92,13 +92,13 @@ def total(blocks: dict[int, Moments], years, p: int) -> Moments:
 
 # ------------------------------------------------------------------ solvers
 
-def ols_aliased(m: Moments, tol: float = 1e-7):
+def ols_aliased(m: Moments):
     """OLS with intercept; a term that is a linear combination of earlier terms
     is dropped (coefficient NaN). Returns ``(intercept, coef)``."""
     from fundlens.functions.linalg import ols_with_aliasing
 
     xtx, xty, _ = m.design()
-    coef, _kept = ols_with_aliasing(xtx, xty, tol)
+    coef, _kept = ols_with_aliasing(xtx, xty)
     return float(np.nan_to_num(coef[0])), coef[1:]
 
 

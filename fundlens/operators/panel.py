@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from fundlens.operators.flows import FUND
 
@@ -16,6 +17,8 @@ PREDICTOR_BASES = [
 ]
 FEATURES = [f"{c}_lag" for c in PREDICTOR_BASES]
 WARM_UP_YEARS = (2002, 2003)
+# How a fund's reports follow each other; the last three decide between reports of one date.
+REPORT_ORDER = ["year", "caldt", "tna_latest", "exp_ratio", "turn_ratio"]
 
 ANNUAL_COLUMNS = ["crsp_fundno", "caldt", "year", "alpha_ann", "age_months", "manager_tenure",
                   "tna_latest", "turn_ratio", "exp_ratio", "flow_ann", "flowvol_ann", "alpha_t",
@@ -45,10 +48,10 @@ def assemble_annual(screened: DataFrame, *measures: DataFrame) -> DataFrame:
 def lag_predictors(annual: DataFrame, warm_up_years=WARM_UP_YEARS) -> DataFrame:
     """Previous row's target and predictors per fund, then drop warm-up years and null targets.
 
-    Rows are ordered by (year, caldt); lags count rows, so they reach across
-    missing and screened-out years.
+    Rows are in ``REPORT_ORDER``; lags count rows, so they reach across missing and
+    screened-out years.
     """
-    w = Window.partitionBy(FUND).orderBy("year", "caldt")
+    w = Window.partitionBy(FUND).orderBy(*REPORT_ORDER)
     lagged = annual.select(
         FUND, "caldt", "year", F.col(TARGET).cast("double").alias(TARGET),
         *[F.lag(F.col(c).cast("double")).over(w).alias(f"{c}_lag") for c in PREDICTOR_BASES])
@@ -56,6 +59,15 @@ def lag_predictors(annual: DataFrame, warm_up_years=WARM_UP_YEARS) -> DataFrame:
     return kept.select(FUND, "caldt", TARGET, *FEATURES)
 
 
+def numeric_predictors(panel: DataFrame) -> list[str]:
+    """The panel's numeric columns other than its keys and its target; fails without any."""
+    numeric = [f.name for f in panel.schema.fields if isinstance(f.dataType, NumericType)
+               and f.name not in (FUND, "year", "evaluation_year", TARGET)]
+    if not numeric:
+        raise ValueError("the model panel has no numeric predictor")
+    return numeric
+
+
 def zscore_within(df: DataFrame, group: str, columns: list[str],
                   suffix: str = "") -> DataFrame:
     """``(x - mean) / sd`` per ``group`` over non-null values; undefined gives 0.

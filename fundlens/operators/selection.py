@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundlens.operators.ranking import ranked_within
+
 # Portfolio labels and the share of ranked funds each holds; None holds all.
 PORTFOLIOS = [("Top 5%", 0.05), ("Top 10%", 0.10), ("Top 25%", 0.25), ("Top 50%", 0.50),
               ("All Funds", None)]
@@ -16,13 +18,9 @@ def ranked_predictions(forecasts: DataFrame) -> DataFrame:
 
     ``n`` is the group's row count.
     """
-    order = Window.partitionBy(*GROUP).orderBy(F.col("predicted_alpha").desc_nulls_last(),
-                                               F.col("fundno").asc())
-    whole = Window.partitionBy(*GROUP)
-    return forecasts.select(
-        "model", "evaluation_year", "fundno", "predicted_alpha",
-        F.row_number().over(order).alias("rank"),
-        F.count(F.lit(1)).over(whole).alias("n"))
+    rows = forecasts.select("model", "evaluation_year", "fundno", "predicted_alpha")
+    return ranked_within(rows, GROUP, "predicted_alpha", "fundno").withColumn(
+        "rank", F.col("rank").cast("int"))
 
 
 def top_fraction(ranked: DataFrame, portfolios=PORTFOLIOS) -> DataFrame:

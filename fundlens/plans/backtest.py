@@ -91,7 +91,8 @@ def regressions(curves: DataFrame, factors: DataFrame) -> DataFrame:
 def metrics_table(curves: DataFrame, bench: DataFrame, factors: DataFrame) -> DataFrame:
     """The per-model metrics of the five portfolios and the benchmark."""
     keys = ["model", "series"]
-    series = series_table(curves, bench)
+    # The benchmark has no model; a name lets its measures be joined like the others'.
+    series = series_table(curves, bench).fillna({"model": BENCHMARK_SERIES})
     cum = pf.cumulative_return(series, keys, "ret")
     mdd = pf.max_drawdown(series, keys)
     shp = pf.sharpe_ratio(with_excess(series, factors), keys)
@@ -255,10 +256,12 @@ def coef_test(spark: SparkSession, source_dir: str) -> DataFrame:
                       "p")
 
 
-def portfolio_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Metrics table of the five portfolios and the benchmark, per model."""
+def portfolio_metrics(spark: SparkSession, source_dir: str,
+                      output_dir: str | None = None) -> DataFrame:
+    """Metrics table of the five portfolios and the benchmark, per model, written as a table."""
     curves, bench = _curves_and_bench(spark, source_dir)
-    return metrics_table(curves, bench, factors_of(spark, source_dir))
+    metrics = metrics_table(curves, bench, factors_of(spark, source_dir))
+    return sinks.write_table(metrics, output_dir, "portfolio_metrics")
 
 
 def portfolio_backtest(spark: SparkSession, source_dir: str,
@@ -271,9 +274,15 @@ def portfolio_backtest(spark: SparkSession, source_dir: str,
     tables are materialised under the checkpoint folder instead, since the
     metrics read each of them several times.
     """
-    forecasts = forecasts_of(spark, source_dir)
+    return backtest_forecasts(forecasts_of(spark, source_dir), source_dir, output_dir)
+
+
+def backtest_forecasts(forecasts: DataFrame, source_dir: str, output_dir: str | None = None,
+                       run: str | None = None) -> DataFrame:
+    """The evaluation of :func:`portfolio_backtest` for any table of forecasts."""
+    spark = forecasts.sparkSession
     monthly = monthly_of(spark, source_dir)
-    run = fresh_run_id()
+    run = run or fresh_run_id()
     keep = sinks.write_table if sinks.resolve_output_dir(spark, output_dir) else (
         lambda df, *_, **__: materialize(df))
     chosen = keep(universe(forecasts, monthly), output_dir, "holdings", run_id=run)

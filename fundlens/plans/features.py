@@ -83,14 +83,18 @@ def annual_measures(table: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
-def model_panel_from(inputs: Inputs, accuracy: int = 10000) -> DataFrame:
-    """The lagged fund-year panel from cleaned inputs (see :func:`build_model_panel`)."""
+def annual_table(inputs: Inputs, accuracy: int = 10000) -> DataFrame:
+    """Screened fund-year reports with every annual measure, from cleaned inputs."""
     screened = screens.screened_reports(inputs.reports)
     universe = screens.fund_universe(inputs.monthly, inputs.reports)
     table = fund_month_table(universe, inputs.factors, screened)
     measures = annual_measures(table, accuracy)
-    annual = panel_ops.assemble_annual(screened, measures)
-    return panel_ops.lag_predictors(annual)
+    return panel_ops.assemble_annual(screened, measures)
+
+
+def model_panel_from(inputs: Inputs, accuracy: int = 10000) -> DataFrame:
+    """The lagged fund-year panel from cleaned inputs (see :func:`build_model_panel`)."""
+    return panel_ops.lag_predictors(annual_table(inputs, accuracy))
 
 
 # ---------------------------------------------------------------- jobs
@@ -210,12 +214,7 @@ def annual_value_added(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def assemble_annual(spark: SparkSession, source_dir: str) -> DataFrame:
     """Screened fund-year reports joined with every annual measure."""
-    inputs = load_inputs(spark, source_dir)
-    screened = screens.screened_reports(inputs.reports)
-    universe = screens.fund_universe(inputs.monthly, inputs.reports)
-    measures = annual_measures(fund_month_table(universe, inputs.factors, screened))
-    annual = panel_ops.assemble_annual(screened, measures)
-    return annual.drop("year")
+    return annual_table(load_inputs(spark, source_dir)).drop("year")
 
 
 def lag_predictors(spark: SparkSession, source_dir: str) -> DataFrame:

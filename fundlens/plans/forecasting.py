@@ -26,7 +26,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundlens.operators import moments as mom
-from fundlens.operators.panel import FEATURES, TARGET, standardize_panel
+from fundlens.operators.panel import FEATURES, TARGET, numeric_predictors, standardize_panel
+from fundlens.operators.ranking import ranked_within
 from fundlens.plans.features import load_inputs, model_panel_from
 from fundlens.session import fresh_run_id, materialize
 from fundlens.sources import sinks
@@ -139,6 +140,9 @@ def enet_fits(blocks: dict[int, mom.Moments], years, p: int) -> dict[int, Linear
     return fits
 
 
+LINEAR_FITTERS = {"ols": ols_fits, "enet": enet_fits}
+
+
 # ------------------------------------------------------------ fold runner
 
 def input_key(panel: DataFrame, parameters: object = None) -> str:
@@ -208,43 +212,65 @@ def walk_forward_enet(spark: SparkSession, source_dir: str,
     return _linear_job(spark, source_dir, "enet", enet_fits, output_dir)
 
 
-def walk_forward_estimator(spark: SparkSession, source_dir: str, estimator: Estimator) -> DataFrame:
-    """Yearly expanding-window forecasts of any MLlib regressor."""
-    panel = standardized_panel(spark, source_dir)
-    data = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(panel)
+def estimator_model(estimator: Estimator):
+    """An MLlib regressor as a model function (see :func:`walk_forward`)."""
+    def model(train: DataFrame, test: DataFrame) -> DataFrame:
+        to_vector = VectorAssembler(inputCols=FEATURES, outputCol="features").transform
+        fitted = estimator.fit(to_vector(train), {estimator.getParam("labelCol"): TARGET})
+        return fitted.transform(to_vector(test)).select(
+            "crsp_fundno", F.col("prediction").alias("predicted_alpha"))
+
+    return model
+
+
+def walk_forward_model(panel: DataFrame, model) -> DataFrame:
+    """Yearly expanding-window forecasts of a model function on the standardised panel.
+
+    The function never sees the target of the year it predicts, or of later years.
+    """
+    numeric_predictors(panel)
     parts = []
     for year in EVALUATION_YEARS:
-        earlier = data.where((F.col("year") < year) & F.col(TARGET).isNotNull())
-        parts.append(estimator.fit(earlier, {estimator.getParam("labelCol"): TARGET}).transform(
-            data.where(F.col("year") == year)).select(
-            F.col("year").alias("evaluation_year"), "crsp_fundno",
-            F.col("prediction").alias("predicted_alpha")).distinct())
+        train = panel.where((F.col("year") < year) & F.col(TARGET).isNotNull())
+        found = model(train, panel.where(F.col("year") == year).drop(TARGET))
+        parts.append(found.select(F.lit(year).alias("evaluation_year"), "crsp_fundno",
+                                  F.col("predicted_alpha").cast("double").alias("predicted_alpha")).distinct())
     return reduce(DataFrame.unionByName, parts)
 
 
-def walk_forward(spark: SparkSession, source_dir: str, family: str | Estimator = "ols",
-                 top: float = 0.10) -> DataFrame:
-    """Entry point: every year's predictions of one model family plus the top decile.
-
-    ``family`` names a walk-forward job (``ols``, ``enet``, ``lasso``,
-    ``forest``, ``boosted``) or is an MLlib estimator that reads ``features`` and
-    predicts the target column; it is fitted anew for every year. ``in_top_decile`` marks the funds
-    ranked within the top ``top`` share of their year (ties by fund id).
-    """
-    if isinstance(family, Estimator):
-        preds, family = walk_forward_estimator(spark, source_dir, family), type(family).__name__
-    else:
+def model_forecasts(spark: SparkSession, source_dir: str, model, panel: DataFrame | None = None):
+    """Name and yearly forecasts of a model: a family, an MLlib regressor or a function."""
+    if isinstance(model, str):
+        if model in LINEAR_FITTERS and panel is not None:
+            blocks = mom.yearly_moments(panel, FEATURES, TARGET)
+            return model, linear_predictions(panel, LINEAR_FITTERS[model](
+                blocks, EVALUATION_YEARS, len(FEATURES)))
         # Importing the tree jobs registers their families.
         from fundlens.plans import trees
 
         del trees
-        preds = FAMILIES[family](spark, source_dir)
-    order = Window.partitionBy("evaluation_year").orderBy(
-        F.col("predicted_alpha").desc_nulls_last(), "crsp_fundno")
-    n = F.count(F.lit(1)).over(Window.partitionBy("evaluation_year"))
-    return preds.select(*PREDICTION_COLUMNS, F.lit(family).alias("model"),
-                        (F.row_number().over(order) <= F.ceil(F.lit(top) * n))
-                        .alias("in_top_decile"))
+        return model, FAMILIES[model](spark, source_dir)
+    panel = panel if panel is not None else standardized_panel(spark, source_dir)
+    if isinstance(model, Estimator):
+        return type(model).__name__, walk_forward_model(panel, estimator_model(model))
+    return getattr(model, "__name__", type(model).__name__), walk_forward_model(panel, model)
+
+
+def walk_forward(spark: SparkSession, source_dir: str, family="ols", top: float = 0.10) -> DataFrame:
+    """Entry point: every year's predictions of one model plus the top decile.
+
+    ``family`` names a walk-forward job (``ols``, ``enet``, ``lasso``, ``forest``,
+    ``boosted``), is an MLlib estimator that reads ``features`` and predicts the target
+    column, or any function of two tables: the standardised rows of all earlier years,
+    and those of the year to predict without their target. It returns ``crsp_fundno``
+    and ``predicted_alpha`` and is called anew for every year. ``in_top_decile`` marks
+    the funds ranked within the top ``top`` share of their year (ties by fund id).
+    """
+    name, preds = model_forecasts(spark, source_dir, family)
+    ranked = ranked_within(materialize(preds.select(*PREDICTION_COLUMNS)), ["evaluation_year"],
+                           "predicted_alpha", "crsp_fundno")
+    return ranked.select(*PREDICTION_COLUMNS, F.lit(name).alias("model"),
+                         (F.col("rank") <= F.ceil(F.lit(top) * F.col("n"))).alias("in_top_decile"))
 
 
 def tune_hyperparameters(spark: SparkSession, source_dir: str,

@@ -8,7 +8,9 @@ Tables live under one folder as ``<folder>/<table>.parquet`` (or ``.csv``).
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _S, _L, _I, _D = T.StringType(), T.LongType(), T.IntegerType(), T.DoubleType()
@@ -43,18 +45,39 @@ def table_path(folder: str, table: str, fmt: str = "parquet") -> str:
     return f"{folder.rstrip('/')}/{table}.{fmt}"
 
 
-def read_raw(spark: SparkSession, folder: str, table: str, fmt: str = "parquet") -> DataFrame:
-    """Read one raw table with its explicit schema.
+def as_delivered(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """One raw table with the columns and types of its own file.
 
-    ``fmt='csv'`` reads a header CSV; every value stays raw text until the
-    cleaning step parses it, so no CSV null marker is applied.
+    Reads ``<table>.parquet``, or ``<table>.csv`` with a header line where that is missing.
     """
-    schema = RAW_SCHEMAS[table]
-    reader = spark.read.schema(schema)
-    if fmt == "csv":
-        return reader.option("header", True).option("nullValue", None).csv(
-            table_path(folder, table, "csv"))
-    return reader.parquet(table_path(folder, table, fmt))
+    try:
+        return spark.read.parquet(table_path(folder, table))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.read.option("header", True).option("escape", '"').csv(table_path(folder, table, "csv"))
+
+
+def missing_columns(delivered: DataFrame, table: str) -> list[str]:
+    """Required columns that a delivered table lacks, whatever their case."""
+    present = {c.lower() for c in delivered.columns}
+    return [f"{table}.{name}" for name in RAW_SCHEMAS[table].names if name.lower() not in present]
+
+
+def read_raw(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Read one raw table, from Parquet or CSV, with its explicit schema.
+
+    A required column that the file lacks is an error. Columns are found by name. Text
+    stays as it is until the cleaning step parses it; in columns of numbers, CSV text
+    that is no number is null.
+    """
+    delivered = as_delivered(spark, folder, table)
+    if missing := missing_columns(delivered, table):
+        raise ValueError(f"required columns are missing: {', '.join(missing)}")
+    if all(kind == "string" for _, kind in delivered.dtypes):
+        return delivered.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name)
+                                  for f in RAW_SCHEMAS[table].fields])
+    return spark.read.schema(RAW_SCHEMAS[table]).parquet(table_path(folder, table))
 
 
 def read_forecast_files(spark: SparkSession, paths: dict[str, str], fmt: str = "parquet") -> DataFrame:
@@ -63,8 +86,6 @@ def read_forecast_files(spark: SparkSession, paths: dict[str, str], fmt: str = "
     ``paths`` maps a model name to a file holding ``caldt, fundno,
     actual_alpha, predicted_alpha``.
     """
-    from pyspark.sql import functions as F
-
     schema = _schema(("caldt", _S), ("fundno", _L), ("actual_alpha", _D),
                      ("predicted_alpha", _D))
     frames = []
