@@ -152,6 +152,11 @@ def input_key(panel: DataFrame, parameters: object = None) -> str:
     return hashlib.sha256(repr((*rows, parameters)).encode()).hexdigest()[:16]
 
 
+def prediction_folder(root: str, name: str, key: str, year: int) -> str:
+    """Where the predictions of one model, input and evaluation year are written."""
+    return f"{root.rstrip('/')}/predictions/model={name}/input={key}/evaluation_year={year}"
+
+
 def run_folds(spark: SparkSession, name: str, predict_year, years=EVALUATION_YEARS,
               output_dir: str | None = None, key: str = "") -> DataFrame:
     """Predictions of every evaluation year, resumable per year.
@@ -172,7 +177,7 @@ def run_folds(spark: SparkSession, name: str, predict_year, years=EVALUATION_YEA
         return out
     paths = []
     for y in years:
-        folder = f"{root.rstrip('/')}/predictions/model={name}/input={key}/evaluation_year={y}"
+        folder = prediction_folder(root, name, key, y)
         done = sinks.completed_runs(spark, folder)
         if not done:
             preds = predict_year(y)
@@ -274,22 +279,25 @@ def walk_forward(spark: SparkSession, source_dir: str, family="ols", top: float
 
 
 def tune_hyperparameters(spark: SparkSession, source_dir: str,
-                         family: str = "enet") -> DataFrame:
+                         family: str = "enet", grid: str | dict = "balanced",
+                         output_dir: str | None = None) -> DataFrame:
     """Every parameter trial of one model family per fold with its validation MSE.
 
     For the elastic net the whole grid (11 mixing weights x 100 penalties) is
     scored from the yearly moments: one pass over the panel for all folds
-    and trials. The tree families (``forest``, ``boosted``) fit each trial of their
-    grid; ``params`` describes it.
+    and trials. The tree families (``forest``, ``boosted``) score the trials of ``grid``:
+    ``balanced``, ``full`` or a grid of lists; ``params`` describes a trial. With an output
+    folder their search resumes where it stopped.
     """
     schema = ("model string, evaluation_year int, trial_id int, alpha double, lambda double, "
               "params string, validation_mse double")
     if family in ("forest", "boosted"):
-        from fundlens.plans.trees import tree_trials
+        from fundlens.plans.trees import tree_trial_table
 
         rows = [(family, y, t["trial_id"], None, None,
                  ", ".join(f"{k}={v}" for k, v in t["params"].items()), float(t["mse"]))
-                for y, trials in tree_trials(spark, source_dir, family).items() for t in trials]
+                for y, trials in tree_trial_table(
+                    spark, source_dir, family, grid, output_dir).items() for t in trials]
         return spark.createDataFrame(rows, schema)
     if family != "enet":
         raise ValueError(f"{family} has no parameters to tune")
