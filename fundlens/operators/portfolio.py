@@ -142,3 +142,45 @@ def sharpe_ratio(returns: DataFrame, keys: list[str], value: str = "rexcess") ->
     return returns.groupBy(*keys).agg(
         n.alias("n"),
         F.when((n >= 2) & (sd != 0), F.sqrt(F.lit(12.0)) * F.avg(value) / sd).alias("sharpe"))
+
+
+def active_return(curves: DataFrame, bench: DataFrame) -> DataFrame:
+    """How far each portfolio beats the benchmark, from months in which both have a return.
+
+    Dates within a month can differ, so returns are paired by calendar month. A portfolio
+    without a common month has ``n_months`` 0 and nulls.
+    """
+    months = bench.where(F.col("qqq_return").isNotNull()).select(
+        F.trunc("date", "month").alias("_month"), "qqq_return")
+    # One benchmark row per month of the calendar.
+    paired = curves.withColumn("_month", F.trunc("caldt", "month")).join(F.broadcast(months), "_month", "left")
+    active = F.col("portfolio_return") - F.col("qqq_return")
+    out = paired.groupBy(*CURVE).agg(
+        F.count(active).alias("n_months"), (12 * F.avg(active)).alias("active_return"),
+        (F.sqrt(F.lit(12.0)) * F.stddev_samp(active)).alias("tracking_error"),
+        F.avg((active > 0).cast("double")).alias("months_ahead"))
+    return out.select(*CURVE, "n_months", "active_return", "tracking_error",
+                      F.try_divide("active_return", "tracking_error").alias("information_ratio"), "months_ahead")
+
+
+def yearly_trades(universe: DataFrame, positions: DataFrame) -> DataFrame:
+    """What each portfolio buys and sells in January to get from drifted to equal weights.
+
+    ``universe`` holds the funds of each portfolio-year with their number ``n_funds``,
+    ``positions`` their values as in :func:`position_growth`. Funds sold into cash during
+    the year before have no weight left, but their cash counts in the portfolio's value.
+    """
+    last = positions.groupBy(*YEAR_KEYS, "fundno").agg(
+        F.max_by(F.struct("value", "alive"), "caldt").alias("_last"))
+    totals = last.groupBy(*YEAR_KEYS).agg(F.sum("_last.value").alias("_total"))
+    # Both broadcast tables have one row per model, portfolio and year.
+    before = last.where("_last.alive").join(F.broadcast(totals), YEAR_KEYS).select(
+        "model", "portfolio", (F.col("evaluation_year") + 1).alias("evaluation_year"), "fundno",
+        F.try_divide("_last.value", "_total").alias("weight_before")).where("weight_before > 0")
+    held = universe.select(*YEAR_KEYS).distinct()
+    before = before.join(F.broadcast(held), YEAR_KEYS, "left_semi")
+    after = universe.select(*YEAR_KEYS, "fundno", (1 / F.col("n_funds")).alias("weight_after"))
+    both = after.join(before, [*YEAR_KEYS, "fundno"], "full").fillna(0.0, ["weight_before", "weight_after"])
+    action = F.when(F.col("weight_before") == 0, "buy").when(F.col("weight_after") == 0, "sell").otherwise("keep")
+    return both.select(*YEAR_KEYS, "fundno", "weight_before", "weight_after",
+                       (F.col("weight_after") - F.col("weight_before")).alias("trade"), action.alias("action"))

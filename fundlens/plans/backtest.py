@@ -264,6 +264,20 @@ def portfolio_metrics(spark: SparkSession, source_dir: str,
     return sinks.write_table(metrics, output_dir, "portfolio_metrics")
 
 
+def benchmark_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active return, tracking error and information ratio of each portfolio against the index."""
+    curves, bench = _curves_and_bench(spark, source_dir)
+    return pf.active_return(curves, bench)
+
+
+def rebalance_trades(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Yearly trade list of every model's portfolios, written as a table."""
+    monthly = monthly_of(spark, source_dir)
+    held = materialize(universe(forecasts_of(spark, source_dir), monthly))
+    return sinks.write_table(pf.yearly_trades(held, pf.position_growth(held, monthly)), output_dir,
+                             "rebalance_trades")
+
+
 def portfolio_backtest(spark: SparkSession, source_dir: str,
                        output_dir: str | None = None) -> DataFrame:
     """Whole evaluation job.
