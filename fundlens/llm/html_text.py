@@ -138,7 +138,7 @@ def main_text(html: str | None) -> str:
     """The article of a page: one line per block, empty if there is none."""
     page, html = Lines(), html or ""
     cut = html.rfind("<")
-    if cut > html.rfind(">") and html[cut + 1:cut + 2].strip(" <"):
+    if cut > html.rfind(">") and re.match(r"<[A-Za-z/!?]", html[cut:cut + 2]):
         html = html[:cut]  # a page that ends within a tag
     page.feed(html)
     page.close()

@@ -167,3 +167,9 @@ def test_every_clause_with_a_term_is_judged():
     insults = automaton({"ass ": (1.0, 0.0), "idio": (2.0, 0.0)})
     assert log_odds("A class, a class, a class. You ass!", insults, 0.0) == 1.2
     assert log_odds("An idiot. An idiot. An idiot. An idiot. You idiot!", insults, 0.0) == 2.4
+
+
+def test_a_lone_less_than_sign_is_text():
+    assert main_text("<p>We like it <3 very much") == "We like it <3 very much"
+    assert main_text("<p>If a < b, go on") == "If a < b, go on"
+    assert main_text("<p>cut off <b") == "cut off"
