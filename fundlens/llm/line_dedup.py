@@ -9,6 +9,7 @@ refers to any more leave the filters.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,8 +26,8 @@ SHORTEST = 10
 SHARDS = 256
 NO_ID = 2 ** 63 - 1
 EDGE = " \t\n\x0b\x0c\r"
-REFERENCES = "k1 long, k2 long, id long"
-FILTERS = "shard int, tags binary"
+REFERENCES = "k1 long, k2 long, id long, batch string"
+FILTERS = "shard int, batch string, tags binary"
 
 
 def line_key(line: Column) -> Column:
@@ -67,30 +68,36 @@ class LineIndex:
 
     def insert(self, docs: DataFrame) -> LineIndex:
         """Take in documents; each batch adds a filter of its own to every shard."""
-        new = stored(references(docs).select("k1", "k2", "id").distinct(), "line-references")
+        batch = uuid.uuid4().hex
+        new = stored(references(docs).select("k1", "k2", "id", F.lit(batch).alias("batch")).distinct(),
+                     "line-references")
 
         def filter_of(keys: pd.DataFrame) -> pd.DataFrame:
             table = build(keys["k1"].to_numpy().view(np.uint64))
-            return pd.DataFrame({"shard": keys["shard"].iloc[:1], "tags": [to_bytes(table)]})
+            return pd.DataFrame({"shard": keys["shard"].iloc[:1], "batch": batch, "tags": [to_bytes(table)]})
 
         filters = (new.select("k1", "k2").distinct().withColumn("shard", shard_of())
                    .groupBy("shard").applyInPandas(filter_of, FILTERS))
         return LineIndex(self.table.union(new), self.filters.union(stored(filters, "line-filters")))
 
     def delete(self, ids: DataFrame) -> LineIndex:
-        """Forget the documents whose id is in column ``id`` of ``ids``."""
-        kept = stored(self.table.join(ids, "id", "left_anti").select("k1", "k2", "id"),
+        """Forget the documents whose id is in column ``id`` of ``ids``.
+
+        A key leaves only the filter of a batch that took it in and no longer holds it.
+        Other filters may seem to hold it, but removing it there would lose another key.
+        """
+        kept = stored(self.table.join(ids, "id", "left_anti").select("k1", "k2", "id", "batch"),
                       "line-references")
-        gone = (self.table.join(ids, "id", "left_semi").select("k1", "k2").distinct()
-                .join(kept, ["k1", "k2"], "left_anti").withColumn("shard", shard_of()))
+        held = ["k1", "k2", "batch"]
+        gone = (self.table.join(ids, "id", "left_semi").select(*held).distinct()
+                .join(kept, held, "left_anti").withColumn("shard", shard_of()))
 
         def without(keys: pd.DataFrame, filters: pd.DataFrame) -> pd.DataFrame:
-            keys = keys["k1"].to_numpy().view(np.uint64)
             tables = []
-            for tags in filters["tags"]:
-                table = from_bytes(tags)
-                tables.append(to_bytes(remove(table, keys[contains(table, keys)])))
-            return pd.DataFrame({"shard": filters["shard"], "tags": tables})
+            for batch, tags in zip(filters["batch"], filters["tags"], strict=True):
+                own = keys.loc[keys["batch"] == batch, "k1"].to_numpy().view(np.uint64)
+                tables.append(to_bytes(remove(from_bytes(tags), own)))
+            return pd.DataFrame({"shard": filters["shard"], "batch": filters["batch"], "tags": tables})
 
         filters = gone.groupBy("shard").cogroup(self.filters.groupBy("shard")).applyInPandas(
             without, FILTERS)

@@ -4,6 +4,7 @@ import hashlib
 from collections import defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from fundlens.llm import near_duplicates
 from fundlens.llm.components import connected_components
@@ -155,3 +156,13 @@ def test_rows_with_partners_pass_the_filter(spark, monkeypatch):
     assert 100 < likely_partners(rows, keys, ["id", "tie"]).join(keys, ["id", "tie"], "left").count() <= 5000
     assert likely_partners(rows, keys, ["id", "tie"]).join(keys, ["id", "tie"]).count() == 100
     assert likely_partners(rows, keys.limit(0), ["id", "tie"]).count() == 0
+
+
+def test_deleting_a_batch_loses_no_line_of_another(spark):
+    lines = spark.range(60_000).selectExpr("id", "concat('made-up line number ', id) as text")
+    docs = lines.groupBy((F.col("id") % 50).alias("doc_id")).agg(F.array_join(F.collect_list("text"), "\n").alias("text"))
+    first, second = docs.filter("doc_id < 25"), docs.filter("doc_id >= 25")
+    index = LineIndex.empty(spark).insert(first).insert(second).delete(first.selectExpr("doc_id as id"))
+    again = docs.selectExpr("doc_id + 100 as doc_id", "text")
+    dropped = {r["doc_id"]: r["n_dropped"] for r in drop_known_lines(again, index).collect()}
+    assert dropped == {100 + i: 1200 * (i >= 25) for i in range(50)}
