@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 PARAGRAPH = r"\n"
 CLAUSE = r"[.,;:!?|\n]+\s*"
+WHITE_SPACE = " \t\n\x0b\x0c\r"
 HASHES, SHIFTS, STRIDE, FIELDS = 2, 15, 15, 4
 ONES = sum(1 << STRIDE * k for k in range(FIELDS))
 # Each field holds a count modulo 2^14; the bit above it takes the carry.
@@ -42,7 +43,8 @@ def fingerprint(text: Column) -> Column:
     paragraphs = F.transform(F.split(text, PARAGRAPH), lambda p: F.struct(
         F.xxhash64(p).alias("a"), F.xxhash64(F.lit(1), p).alias("b")))
     identity = [total(paragraphs, partial(half_of, f, s), M32) for f in "ab" for s in (0, 32)]
-    clauses = F.split(text, CLAUSE)
+    # Without the empty ones, clauses depend on their own paragraph alone.
+    clauses = F.array_remove(F.split(F.ltrim(text, F.lit(WHITE_SPACE)), CLAUSE), "")
 
     def counts(seed: int) -> Column:
         # All shifts of one hash in a single pass over the clauses.

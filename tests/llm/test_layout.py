@@ -5,9 +5,10 @@ import zlib
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from fundlens.llm.fingerprints import fingerprint_table
+from fundlens.llm.fingerprints import fingerprint, fingerprint_table
 from fundlens.llm.mixing import mixed_documents, mixing_table
 from fundlens.llm.sharding import permuted, shard_documents, shard_rows, walk_length
 from tests.llm.rows import documents, same_rows, sample_rows, with_clashing_columns, words_of
@@ -111,3 +112,16 @@ def test_pipeline(spark, scratch_dir):
     assert ids and 25 not in ids
     same = shard_rows(got, ["doc_id"])
     assert same.columns == got.columns
+
+
+def test_fingerprints_add_up_over_paragraphs(spark):
+    parts = ["One thing.", "  Another, with more", "", "a third! ", "... | ...", "One thing."]
+    texts = ["\n".join(parts), "\n".join(reversed(parts)), "\n".join(parts[:3]), "\n".join(parts[3:]), "\n".join(parts[:5])]
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, text string")
+    whole, turned, first, rest, shorter = (r["f"] for r in df.select(
+        "i", fingerprint(F.col("text")).alias("f")).orderBy("i").collect())
+    assert whole == turned and whole != shorter
+    assert whole["n"] == first["n"] + rest["n"] == 5
+    assert whole["identity"] == [(a + b) % 2 ** 32 for a, b in zip(first["identity"], rest["identity"], strict=True)]
+    # So few clauses leave no carry between the packed counts.
+    assert whole["lanes"] == [a + b for a, b in zip(first["lanes"], rest["lanes"], strict=True)]
