@@ -1,16 +1,20 @@
-"""Toxicity by learned words and the clauses they stand in.
-
-Words and stems get weights from labelled documents. Before each of them, the words
-of its clause are read for threats, persons addressed, negation and reported speech
-("you are an idiot", "not an idiot", "he said: idiot"), which scale the weight by fixed
-factors. The weights add up over a document to a log-odds score.
+"""Toxicity by a weighted grammar over clauses.
+
+A lexicon learned from labelled documents turns words into symbols: insults, threats,
+persons, negations and words that report speech. Small transducers read the symbols of a
+clause and mark its insults as aimed at somebody ("you are an idiot"), threatening ("I
+will kill you"), denied ("not an idiot") or reported ("he said: idiot"). They are composed
+into one transducer, which reads every clause of a text once. Insults and marks weigh what
+labelled documents teach; the clause that weighs most decides for the marks.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import reduce
+from typing import Any, NamedTuple
 
 import ahocorasick
 import numpy as np
@@ -27,18 +31,78 @@ MOST_TERMS = 3_000
 LEAST_TOXIC = 3
 STEMS = (4, 5, 6, 7)
 WORD = re.compile(r"[^\W\d_]+")
-# Function words of English, German, French and Spanish that change what an insult says.
-MARKS = {
+# Terms of at least this weight are read as insults.
+INSULT = 1.0
+# Words of English, German, French and Spanish that change what a clause says.
+SYMBOLS = {
     "threat": "kill hurt destroy burn töten schlagen tuer frapper matar golpear",
-    "target": "you your he she they du ihr sie vous toi tu usted ustedes",
-    "negated": "not never no kein nicht nie pas jamais ne nunca",
-    "reported": "said says wrote claimed called sagte schrieb nannte dit écrit dijo escribió",
+    "person": "you your he him she they them du dich ihr euch sie vous toi te tu usted ustedes",
+    "negation": "not never no kein nicht nie pas jamais ne nunca",
+    "report": "said says wrote claimed called sagte schrieb nannte dit écrit dijo escribió",
 }
-MARK_OF = {word: mark for mark, words in MARKS.items() for word in words.split()}
-REACH = 4
-CLAUSE_END = re.compile(r"[.;:!?\n]")
-# How a mark scales an insult's weight unless labelled documents say otherwise.
-SCALE = {"threat": 1.5, "target": 1.2, "negated": 0.9, "reported": 0.9}
+CLAUSE_END = re.compile(r"[.;!?\n]+")
+NO_LETTERS = re.compile(r"[^\w. ]+|[\d_]+")
+# Characters of a text that are read at a time.
+PIECE = 1 << 20
+# What a mark adds to the log-odds where labelled documents do not say otherwise.
+MARKS = {"threat": 2.0, "aimed": 0.5, "denied": -1.0, "reported": -0.5}
+
+
+class Transducer(NamedTuple):
+    """Reads symbols and writes symbols with marks.
+
+    ``arcs`` maps (state, symbol) to (next state, symbol written, marks). Any other
+    symbol is copied and leaves the state as it is; "end" leads back to the start.
+    """
+
+    start: Any
+    arcs: dict
+
+    def step(self, state, symbol: str) -> tuple[Any, str, frozenset]:
+        if symbol == "end":
+            return self.start, symbol, frozenset()
+        return self.arcs.get((state, symbol), (state, symbol, frozenset()))
+
+
+def pattern(*arcs: tuple[str, str, str, str, str]) -> Transducer:
+    """A transducer from rows of (state, symbol, next state, symbol written, mark)."""
+    return Transducer("", {(state, symbol): (after, out, frozenset([mark] if mark else []))
+                           for state, symbol, after, out, mark in arcs})
+
+
+def compose(first: Transducer, second: Transducer) -> Transducer:
+    """The transducer that passes what ``first`` writes on to ``second``; marks add up."""
+    start = (first.start, second.start)
+    arcs, known, waiting = {}, {start}, [start]
+    while waiting:
+        a, b = state = waiting.pop()
+        for symbol in ("insult", *SYMBOLS):
+            a_next, passed, marks = first.step(a, symbol)
+            b_next, out, more = second.step(b, passed)
+            after = (a_next, b_next)
+            arcs[state, symbol] = after, out, marks | more
+            if after not in known:
+                known.add(after)
+                waiting.append(after)
+    return Transducer(start, arcs)
+
+
+THREATS = pattern(("", "threat", "verb", "word", ""), ("verb", "person", "", "menace", ""))
+PERSONS = pattern(
+    ("", "person", "person", "word", ""), ("person", "insult", "person", "insult", "aimed"),
+    ("", "insult", "insult", "insult", ""), ("insult", "person", "person", "insult", "aimed"),
+    *[(state, "menace", "person", "insult", "threat") for state in ("", "person", "insult")])
+NEGATIONS = pattern(("", "negation", "not", "word", ""), ("not", "insult", "not", "insult", "denied"))
+REPORTS = pattern(("", "report", "said", "word", ""), ("said", "insult", "said", "insult", "reported"))
+GRAMMAR = reduce(compose, [THREATS, PERSONS, NEGATIONS, REPORTS])
+
+
+class Weights(NamedTuple):
+    """Log-odds: of a term (for one occurrence, for more), of a mark, and of any text."""
+
+    terms: dict[str, tuple[float, float]]
+    marks: dict[str, float]
+    bias: float
 
 
 def terms(text: str) -> Counter:
@@ -52,53 +116,51 @@ def terms(text: str) -> Counter:
     return out
 
 
-def automaton(weights: dict[str, tuple[float, float]]) -> ahocorasick.Automaton:
-    """Finds every word that is, or begins with, a term."""
+def lexicon(names: Iterable[str], insults: Iterable[str] = ()) -> ahocorasick.Automaton:
+    """Finds each word that is, or begins with, a term, and all words with a symbol."""
+    insults = set(insults)
+    entries = {name: (name, "insult" if name in insults else "") for name in names}
+    for symbol, words in SYMBOLS.items():
+        for word in words.split():
+            entries[word + " "] = entries.get(word + " ", ("", ""))[0], symbol
+    entries[". "] = "", "end"
     found = ahocorasick.Automaton()
-    for term, value in weights.items():
-        found.add_word(" " + term, (len(term) + 1, term, value))
-    if weights:
-        found.make_automaton()
+    for entry, value in entries.items():
+        found.add_word(" " + entry, value)
+    found.make_automaton()
     return found
 
 
-def clause_scale(text: str, at: int) -> float:
-    """Compose the marks of the words before an insult, within its clause."""
-    before = CLAUSE_END.split(text[max(0, at - 60):at])[-1]
-    scale = 1.0
-    for word in WORD.findall(before)[-REACH:]:
-        if mark := MARK_OF.get(word):
-            scale *= SCALE[mark]
-    return scale
-
-
-def log_odds(text: str, insults: ahocorasick.Automaton, bias: float) -> float:
-    """Score of a text: each term counts once, and once more if it is repeated.
-
-    Of all clauses with a term, the one that makes it weigh most decides.
-    """
-    if not len(insults):
-        return bias
-    text = text.lower()
-    words = list(WORD.finditer(text))
-    plain = " " + " ".join(m[0] for m in words) + " "
-    place_of, place = {}, 1
-    for m in words:
-        place_of[place] = m.start()
-        place += len(m[0]) + 1
-    best: dict[str, float] = {}
+def read(text: str, words: ahocorasick.Automaton) -> tuple[Counter, set[frozenset]]:
+    """Terms of a text with their counts, and the different marks of its insults."""
     seen: Counter = Counter()
-    value_of, scale_at, scale_of = {}, {}, {}
-    for end, (length, term, value) in insults.iter(plain):
-        seen[term] += 1
-        value_of[term] = value
-        at = place_of[end - length + 2]
-        if at not in scale_at:
-            scale_at[at] = clause_scale(text, at)
-        scale_of[term] = max(scale_of.get(term, 0.0), scale_at[at])
-    for term, (once, again) in value_of.items():
-        best[term] = (once + again * (seen[term] > 1)) * scale_of[term]
-    return bias + sum(best.values())
+    readings, state, start = set(), GRAMMAR.start, 0
+    text = text.lower()
+    while start < len(text):
+        # Pieces end between words; the clause goes on in the next one.
+        stop = text.find(" ", start + PIECE)
+        stop = len(text) if stop < 0 else stop
+        plain = NO_LETTERS.sub(" ", CLAUSE_END.sub(" . ", text[start:stop]))
+        for _, (term, symbol) in words.iter(f" {plain} "):
+            if term:
+                seen[term] += 1
+            if symbol:
+                state, out, marks = GRAMMAR.step(state, symbol)
+                if out == "insult":
+                    readings.add(marks)
+        start = stop
+    return seen, readings
+
+
+def log_odds(text: str, words: ahocorasick.Automaton, weights: Weights) -> float:
+    """Score of a text: its terms, counted once and once more if repeated, and the marks
+    of the clause in which they weigh most."""
+    seen, readings = read(text, words)
+    odds = weights.bias
+    for term, n in seen.items():
+        once, again = weights.terms[term]
+        odds += once + again * (n > 1)
+    return odds + max((sum(weights.marks[m] for m in marks) for marks in readings), default=0.0)
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, usable: Column) -> DataFrame:
@@ -144,8 +206,35 @@ def fitted(rows: list[tuple[int, list[int]]], n: int, turns: int = 400, rate: fl
     return weights, bias
 
 
-def learn(docs: DataFrame, labels: DataFrame, usable: Column) -> tuple[dict, float]:
-    """Weights (for one occurrence, for more) of insulting terms, and the bias.
+def fitted_marks(rows: list[tuple[int, float, list[list[str]]]], turns: int = 300, rate: float = 2.0,
+                 sparse: float = 2e-3) -> dict[str, float]:
+    """Weights of the marks, given (label, log-odds of the terms, marks of each reading).
+
+    They stay at ``MARKS`` unless leaving them explains the labels better.
+    """
+    names = [*MARKS]
+    kinds = sorted({tuple(sorted(r)) for _, _, readings in rows for r in readings})
+    if not kinds:
+        return dict(MARKS)
+    holds = np.array([[name in kind for name in names] for kind in kinds], float)
+    number = {kind: i for i, kind in enumerate(kinds)}
+    present = np.zeros((len(rows), len(kinds)), bool)
+    for i, (_, _, readings) in enumerate(rows):
+        present[i, [number[tuple(sorted(r))] for r in readings]] = True
+    labels, odds = np.array([r[0] for r in rows], float), np.array([r[1] for r in rows])
+    prior = np.array([MARKS[name] for name in names])
+    weights = prior.copy()
+    for _ in range(turns):
+        worst = np.where(present, holds @ weights, -np.inf).argmax(axis=1)
+        marks = holds[worst] * present.any(axis=1)[:, None]
+        error = 1 / (1 + np.exp(-np.clip(odds + marks @ weights, -30, 30))) - labels
+        moved = weights - rate * (error @ marks) / len(rows) - prior
+        weights = prior + np.sign(moved) * np.maximum(0, np.abs(moved) - rate * sparse)
+    return dict(zip(names, weights.tolist(), strict=True))
+
+
+def learn(docs: DataFrame, labels: DataFrame, usable: Column) -> Weights:
+    """Weights of insulting terms, then of the marks of their clauses.
 
     Terms are those that many more toxic than other documents have.
     """
@@ -153,7 +242,7 @@ def learn(docs: DataFrame, labels: DataFrame, usable: Column) -> tuple[dict, flo
     total = sample.agg(F.count("*"), F.sum("toxic")).first()
     toxic = int(total[1] or 0)
     if not toxic or toxic == total[0]:
-        return {}, 5.0 if toxic else -5.0
+        return Weights({}, dict.fromkeys(MARKS, 0.0), 5.0 if toxic else -5.0)
     rate = F.log((F.col("toxic") + 0.5) / (toxic + 1.0)) - F.log(
         (F.col("other") + 0.5) / (total[0] - toxic + 1.0))
     chosen = (sample.mapInArrow(count_terms, "term string, toxic long, other long")
@@ -165,19 +254,37 @@ def learn(docs: DataFrame, labels: DataFrame, usable: Column) -> tuple[dict, flo
     places = {name: i for i, name in enumerate(names)}
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = lexicon(names)
         for batch in slices(batches):
             rows = []
             for text in batch.column("text").to_pylist():
-                found = [(places[t], n) for t, n in terms(text).items() if t in places]
+                found = [(places[t], n) for t, n in read(text, words)[0].items()]
                 rows.append([2 * i for i, _ in found] + [2 * i + 1 for i, n in found if n > 1])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("toxic"), pa.array(rows, pa.list_(pa.int32()))], ["toxic", "found"])
 
     rows = [(r["toxic"], r["found"]) for r in
             sample.mapInArrow(features, "toxic int, found array<int>").collect()]
-    weights, bias = fitted(rows, 2 * len(names))
-    return {name: (float(weights[2 * i]), float(weights[2 * i + 1])) for i, name in enumerate(names)
-            if weights[2 * i] or weights[2 * i + 1]}, float(bias)
+    values, bias = fitted(rows, 2 * len(names))
+    weights = Weights({name: (float(values[2 * i]), float(values[2 * i + 1])) for i, name in enumerate(names)
+                       if values[2 * i] or values[2 * i + 1]}, dict.fromkeys(MARKS, 0.0), float(bias))
+
+    def clauses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = lexicon_of(weights)
+        for batch in slices(batches):
+            texts = batch.column("text").to_pylist()
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("toxic"), pa.array([log_odds(x, words, weights) for x in texts], pa.float64()),
+                 pa.array([[[*marks] for marks in read(x, words)[1]] for x in texts],
+                          pa.list_(pa.list_(pa.string())))], ["toxic", "odds", "readings"])
+
+    read_clauses = sample.mapInArrow(clauses, "toxic int, odds double, readings array<array<string>>").collect()
+    return weights._replace(marks=fitted_marks([tuple(r) for r in read_clauses]))
+
+
+def lexicon_of(weights: Weights) -> ahocorasick.Automaton:
+    """The lexicon of all weighted terms, the heavy ones as insults."""
+    return lexicon(weights.terms, [t for t, (once, _) in weights.terms.items() if once >= INSULT])
 
 
 def toxicity_score(docs: DataFrame, labels: DataFrame, usable: Column | None = None) -> Column:
@@ -186,11 +293,11 @@ def toxicity_score(docs: DataFrame, labels: DataFrame, usable: Column | None = N
     Learns from the labels (doc_id, toxic) for which ``usable`` holds. Missing and
     empty texts get the score of a text without insults.
     """
-    weights, bias = learn(docs, labels, F.lit(True) if usable is None else usable)
+    weights = learn(docs, labels, F.lit(True) if usable is None else usable)
 
     def score(texts: pa.Array) -> pa.Array:
-        insults = automaton(weights)
-        odds = np.array([log_odds(x or "", insults, bias) for x in texts.to_pylist()], float)
+        words = lexicon_of(weights)
+        odds = np.array([log_odds(x.as_py() or "", words, weights) for x in texts], float)
         return pa.array(1 / (1 + np.exp(-np.clip(odds, -30, 30))))
 
     return F.arrow_udf(score, "double")(F.col("text"))

@@ -9,7 +9,8 @@ from fundlens.llm.decontamination import contamination_table, drop_contaminated
 from fundlens.llm.fm_index import FMIndex
 from fundlens.llm.html_text import extract_pages, main_text
 from fundlens.llm.personal_data import candidates, known_formats, personal_data_table, trusted_patterns
-from fundlens.llm.toxicity import automaton, clause_scale, drop_toxic, log_odds, toxicity_table
+from fundlens.llm.toxicity import (MARKS, PIECE, Weights, drop_toxic, fitted_marks, lexicon_of, log_odds, read,
+                                    toxicity_table)
 from tests.llm.rows import documents, lower_ascii, same_rows, sample_rows, with_clashing_columns, words_of
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -105,10 +106,46 @@ def test_toxicity_on_held_out_documents(spark):
     assert toxicity_table(docs, labels.limit(0)).filter("predicted = 1").count() == 0
 
 
+# Made-up weights of terms.
+RUDE = Weights({"ass ": (1.0, 0.0), "idio": (2.0, 0.5), "idea ": (0.1, 0.0)}, MARKS, 0.0)
+
+
+def marks_in(text):
+    return {tuple(sorted(marks)) for marks in read(text, lexicon_of(RUDE))[1]}
+
+
+def test_clauses_mark_insults():
+    # Made-up sentences.
+    assert marks_in("An idiot") == {()}
+    assert marks_in("You are, by all I know and have ever heard of it, an idiot") == {("aimed",)}
+    assert marks_in("Idiot that you are") == {(), ("aimed",)}
+    assert marks_in("You are not an idiot") == {("aimed", "denied")}
+    assert marks_in("She said: what an idiot!") == {("aimed", "reported")}
+    assert marks_in("I will kill you") == {("threat",)}
+    assert marks_in("I would never hurt you") == {("denied", "threat")}
+    assert marks_in("Not now. You? Idiot; kill; you") == {()}
+    assert marks_in("You have no idea, class") == marks_in("") == set()
+
+
 def test_clauses_weigh_insults():
-    assert clause_scale("you are an idiot", 11) > clause_scale("an idiot", 3) > clause_scale(
-        "not an idiot", 7)
-    assert clause_scale("not now. idiot", 9) == 1
+    odds = [log_odds(x, lexicon_of(RUDE), RUDE) for x in ("you are an idiot", "an idiot", "not an idiot")]
+    assert odds == [2.5, 2.0, 1.0]
+    assert log_odds("not now. idiot", lexicon_of(RUDE), RUDE) == 2.0
+
+
+def test_clauses_go_on_over_pieces_of_long_texts():
+    filler = "word " * (PIECE // 4)
+    assert marks_in(f"you {filler} idiot") == {("aimed",)}
+    assert marks_in(f"you {filler}. idiot") == {()}
+
+
+def test_labels_teach_what_marks_weigh():
+    # Made-up documents: denied insults are as toxic as others, aimed ones are not.
+    rows = [(1, 1.0, [["denied"]]), (1, 1.0, [[]])] * 200 + [(0, 1.0, [["aimed"]]), (0, -4.0, [])] * 200
+    learned = fitted_marks(rows)
+    assert learned["denied"] > 0 > learned["aimed"]
+    assert learned["threat"] == MARKS["threat"] and learned["reported"] == MARKS["reported"]
+    assert fitted_marks([(0, 1.0, [])]) == MARKS
 
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><script>var x="</p>";</script></head><body>
@@ -163,10 +200,10 @@ def test_numbers_written_in_groups_are_candidates_as_a_whole():
 
 
 def test_every_clause_with_a_term_is_judged():
-    # Made-up sentences and weights.
-    insults = automaton({"ass ": (1.0, 0.0), "idio": (2.0, 0.0)})
-    assert log_odds("A class, a class, a class. You ass!", insults, 0.0) == 1.2
-    assert log_odds("An idiot. An idiot. An idiot. An idiot. You idiot!", insults, 0.0) == 2.4
+    # Made-up sentences.
+    words = lexicon_of(RUDE)
+    assert log_odds("A class, a class, a class. You ass!", words, RUDE) == 1.5
+    assert log_odds("An idiot. An idiot. An idiot. An idiot. You idiot!", words, RUDE) == 3.0
 
 
 def test_a_lone_less_than_sign_is_text():
