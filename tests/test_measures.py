@@ -138,9 +138,11 @@ def test_lasso_meets_the_conditions_of_its_penalty(spark):
     df = spark.createDataFrame(np.column_stack([x, y]).tolist(), ", ".join(f"{c} double" for c in [*terms, "y"]))
     intercept, coef = plug_in_lasso(df, terms, "y")
     assert intercept == pytest.approx(np.mean(y) - coef @ x.mean(axis=0))
-    # Selected terms are shrunk towards zero; a weak penalty may let some noise through.
-    assert 0.6 < coef[2] < 0.8 and -0.5 < coef[7] < -0.37 and np.abs(np.delete(coef, [2, 7])).max() < 0.05
     centred = x - x.mean(axis=0)
+    plain = np.linalg.lstsq(centred, y - y.mean(), rcond=None)[0]
+    # Both planted terms are found and shrunk; a weak penalty may let a little noise through.
+    assert 0.7 < coef[2] < plain[2] and plain[7] < coef[7] < -0.4
+    assert np.abs(np.delete(coef, [2, 7])).max() < 0.05
     left = y - intercept - x @ coef
     quantile = NormalDist().inv_cdf(1 - 0.1 / np.log(n) / (2 * p))
     bound = 0.5 * np.sqrt(n) * quantile * np.sqrt((centred ** 2 * left[:, None] ** 2).mean(axis=0))
