@@ -14,7 +14,7 @@ from fundlens.operators.ranking import ranked_within
 from fundlens.operators.resampling import (LEAST_MONTHS, alpha_t_values, drawn_months,
                                            simulated_percentiles)
 from fundlens.operators.rolling import attach_factors
-from fundlens.plans.features import annual_alpha, annual_table, load_inputs
+from fundlens.plans.features import annual_alpha, annual_table, load_inputs, model_panel_from
 from fundlens.session import materialize
 from fundlens.sources.raw import FACTOR_COLUMNS
 
@@ -116,3 +116,36 @@ def survivorship_gap(spark: SparkSession, source_dir: str) -> DataFrame:
     inputs = load_inputs(spark, source_dir)
     annual = materialize(annual_table(inputs))
     return kept_against_investable(inputs.monthly, annual, panel_ops.lag_predictors(annual))
+
+
+def sorted_alphas(panel: DataFrame, predictors: list[str] = panel_ops.FEATURES) -> DataFrame:
+    """Alpha of the tenth of funds highest and lowest in each single predictor.
+
+    Funds are sorted within each year, ties by fund id, rows without the predictor left
+    out; the yearly mean alphas of both ends are then averaged over the years.
+    ``spread_t`` is the t-value of their yearly difference, null if it never varies. A
+    predictor without values has no years. Only the order of a predictor matters.
+    """
+    values = F.explode(F.array(*[F.struct(F.lit(p).alias("predictor"), F.col(p).cast("double").alias("value"))
+                                 for p in predictors]))
+    rows = panel.select(FUND, F.year(DATE).alias("year"), panel_ops.TARGET, values.alias("_p")).select(
+        FUND, "year", panel_ops.TARGET, "_p.*").where("value is not null")
+    ranked = ranked_within(rows, ["predictor", "year"], "value", FUND)
+    end = F.ceil(F.lit(1 / DECILES) * F.col("n"))
+    alpha = F.col(panel_ops.TARGET)
+    yearly = ranked.groupBy("predictor", "year").agg(
+        F.avg(F.when(F.col("rank") <= end, alpha)).alias("top"),
+        F.avg(F.when(F.col("rank") > F.col("n") - end, alpha)).alias("bottom"))
+    means = yearly.groupBy("predictor").agg(
+        F.count(F.lit(1)).alias("n_years"), F.avg("top").alias("top_alpha"), F.avg("bottom").alias("bottom_alpha"),
+        F.stddev_samp(F.col("top") - F.col("bottom")).alias("deviation"))
+    spread = F.col("top_alpha") - F.col("bottom_alpha")
+    names = panel.sparkSession.createDataFrame([(p,) for p in predictors], "predictor string")
+    return names.join(means, "predictor", "left").select(
+        "predictor", F.coalesce("n_years", F.lit(0)).alias("n_years"), "top_alpha", "bottom_alpha",
+        spread.alias("spread"), F.try_divide(spread * F.sqrt("n_years"), F.col("deviation")).alias("spread_t"))
+
+
+def predictor_sorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The simple rule that models must beat: sorting funds by one predictor at a time."""
+    return sorted_alphas(materialize(model_panel_from(load_inputs(spark, source_dir))))
