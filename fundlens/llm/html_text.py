@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from html.parser import HTMLParser
 
 import numpy as np
@@ -46,26 +47,48 @@ SHARE = 0.9
 
 
 class Lines(HTMLParser):
-    """Splits a page into lines: (text, tags, elements around it, outside)."""
+    """Splits a page into lines: (text, tags, element, outside).
+
+    Elements are numbered as they open; 0 is the page. Whatever holds for an element and
+    all within it is found in one pass over the numbers, however deep they are nested.
+    """
 
     def __init__(self):
         super().__init__()
-        self.open: list[tuple[str, int, bool]] = []
-        self.names: dict[int, str] = {}
+        # (tag, number, outside, inside an article) of open elements, and how many of each tag.
+        self.open: list[tuple[str, int, bool, bool]] = []
+        self.kinds: Counter = Counter()
+        self.names, self.parents = [""], [0]
         # Elements with a name of what surrounds articles, and those around the article.
         self.named: set[int] = set()
         self.article: tuple[int, ...] = ()
-        self.lines: list[tuple[str, int, tuple[int, ...], bool]] = []
+        self.lines: list[tuple[str, int, int, bool]] = []
         self.parts: list[str] = []
-        self.tags = self.made = 0
+        self.tags = 0
 
     def updatepos(self, i, j):
         return j  # line numbers of the source are not needed
 
+    def held(self, lines: Iterable[tuple[str, int, int, bool]]) -> list[int]:
+        """Characters of the lines within each element."""
+        out = [0] * len(self.names)
+        for text, _, element, _ in lines:
+            out[element] += len(text)
+        for element in range(len(out) - 1, 0, -1):
+            out[self.parents[element]] += out[element]
+        return out
+
+    def within(self, marked: set[int]) -> list[bool]:
+        """Whether each element is a marked one or lies in one."""
+        out = [0 in marked]
+        for element in range(1, len(self.names)):
+            out.append(element in marked or out[self.parents[element]])
+        return out
+
     def end_line(self) -> None:
         if text := " ".join("".join(self.parts).split()):
-            self.lines.append((text, self.tags, tuple(x[1] for x in self.open),
-                               bool(self.open) and self.open[-1][2]))
+            _, element, outside, _ = self.open[-1] if self.open else ("", 0, False, False)
+            self.lines.append((text, self.tags, element, outside))
             self.tags = 0
         self.parts = []
 
@@ -81,34 +104,32 @@ class Lines(HTMLParser):
         if tag in VOID:
             return
         attrs = dict(attrs)
-        inside = any(self.names[x[1]] in CONTENT for x in self.open)
-        outside = (bool(self.open) and self.open[-1][2]) or tag in OUTSIDE or (
+        _, parent, outside, inside = self.open[-1] if self.open else ("", 0, False, False)
+        outside = outside or tag in OUTSIDE or (
             tag == "header" and not inside) or "hidden" in attrs or attrs.get("role") in ROLES
-        self.made += 1
-        self.names[self.made] = "main" if attrs.get("role") == "main" else tag
-        self.open.append((tag, self.made, outside))
+        element, kind = len(self.names), "main" if attrs.get("role") == "main" else tag
+        self.names.append(kind)
+        self.parents.append(parent)
+        self.open.append((tag, element, outside, inside or kind in CONTENT))
+        self.kinds[tag] += 1
         if attrs and tag not in ("html", "body", "main") and any(
                 NAMES.search(attrs.get(x) or "") for x in ("class", "id")):
-            self.named.add(self.made)
+            self.named.add(element)
         # The first main element, or else the first article; later ones may be comments.
-        kind = self.names[self.made]
         if kind in CONTENT and not outside and (not self.article or (
                 kind == "main" and all(self.names[x] != "main" for x in self.article))):
             self.article = tuple(x[1] for x in self.open)
 
-    def judged(self) -> list[tuple[str, int, tuple[int, ...], bool]]:
+    def judged(self) -> list[tuple[str, int, int, bool]]:
         """The lines, those in elements named as surroundings marked as outside too.
 
         A name does not count for an element around the article or, on pages that mark
         none, around most of the text.
         """
-        held: Counter = Counter()
-        for text, _, around, outside in self.lines:
-            if not outside:
-                held.update(dict.fromkeys((0, *around), len(text)))
-        named = {x for x in self.named if (x not in self.article if self.article else 2 * held[x] <= held[0])}
-        return [(text, tags, around, outside or not named.isdisjoint(around))
-                for text, tags, around, outside in self.lines]
+        held = self.held(line for line in self.lines if not line[3])
+        named = self.within({x for x in self.named if (
+            x not in self.article if self.article else 2 * held[x] <= held[0])})
+        return [(text, tags, element, outside or named[element]) for text, tags, element, outside in self.lines]
 
     def handle_endtag(self, tag):
         self.tags += 1
@@ -117,10 +138,10 @@ class Lines(HTMLParser):
         self.leave(tag)
 
     def leave(self, tag: str) -> None:
-        for depth in range(len(self.open) - 1, -1, -1):
-            if self.open[depth][0] == tag:
-                del self.open[depth:]
-                return
+        closed = None
+        while self.kinds[tag] and closed != tag:
+            closed = self.open.pop()[0]
+            self.kinds[closed] -= 1
 
     def handle_data(self, data):
         self.parts.append(data)
@@ -151,22 +172,17 @@ def main_text(html: str | None) -> str:
     content = (smooth >= smooth.std()) & (ratios > 0)
     if not content.any():
         content = ratios > 0
-    mass: Counter = Counter()
-    for (text, _, around, _), chosen in zip(lines, content, strict=True):
-        if chosen:
-            mass.update(dict.fromkeys(around, len(text)))
-    total = sum(len(x[0]) for x, chosen in zip(lines, content, strict=True) if chosen)
+    held = page.held(line for line, chosen in zip(lines, content, strict=True) if chosen)
+    around = [x for x in range(1, len(held)) if held[x]]
     # Elements are numbered as they open, so the last that holds enough is the innermost.
     # A page that marks its article is taken at its word, whatever little is outside.
-    region = max((x for x, held in mass.items() if held >= SHARE * total and page.names[x] in CONTENT),
-                 default=0) or max((x for x, held in mass.items() if held == total), default=0)
-    if page.names.get(region) in BLOCKS:
+    region = max((x for x in around if held[x] >= SHARE * held[0] and page.names[x] in CONTENT),
+                 default=0) or max((x for x in around if held[x] == held[0]), default=0)
+    while page.names[region] in BLOCKS:
         # A single block is no region: its neighbours belong to the article too.
-        around = next(x[2] for x in lines if region in x[2])
-        region = next((x for x in reversed(around[:around.index(region)])
-                       if page.names[x] not in BLOCKS), 0)
-    return "\n".join(text for text, _, inside, outside in lines
-                     if not outside and (not region or region in inside))
+        region = page.parents[region]
+    inside = page.within({region})
+    return "\n".join(text for text, _, element, outside in lines if not outside and inside[element])
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:

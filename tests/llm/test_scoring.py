@@ -1,6 +1,7 @@
 """Benchmark passages, personal data, toxicity and page text."""
 
 import hashlib
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -210,3 +211,26 @@ def test_a_lone_less_than_sign_is_text():
     assert main_text("<p>We like it <3 very much") == "We like it <3 very much"
     assert main_text("<p>If a < b, go on") == "If a < b, go on"
     assert main_text("<p>cut off <b") == "cut off"
+
+
+def test_time_grows_with_the_page_however_deep_it_is_nested():
+    started = time.perf_counter()
+    text = main_text("<div>some words of an article " * 20_000)
+    assert text.count("\n") == 19_999
+    # Minutes, if every line looked at all elements around it.
+    assert time.perf_counter() - started < 20
+
+
+def test_empty_tables(spark):
+    nothing = documents(spark, [])
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    items = spark.createDataFrame([], "item_id string, text string")
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    assert extract_pages(pages).count() == 0
+    assert personal_data_table(nothing).count() == 0
+    assert contamination_table(nothing, items).count() == 0
+    assert toxicity_table(nothing, labels).count() == 0
+    assert not any(r["contaminated"] for r in contamination_table(documents(spark), items).collect())
+    # Without labels nothing is known to be toxic, but every document has a score.
+    scores = toxicity_table(documents(spark), labels).collect()
+    assert len(scores) == documents(spark).count() and all(0 <= r["score"] <= 1 for r in scores)
