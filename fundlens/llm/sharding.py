@@ -24,6 +24,11 @@ def grid(n: int) -> tuple[int, int]:
     return a, max(1, -(-n // a))
 
 
+def quotient(number: Column, by: int) -> Column:
+    """Whole-number division, exact for every 64-bit number."""
+    return F.call_function("div", number, F.lit(by).cast("long"))
+
+
 def feistel(number: Column, n: int, seed: int) -> Column:
     """One pass of the network over the a * b cells of ``grid(n)``.
 
@@ -41,8 +46,7 @@ def feistel(number: Column, n: int, seed: int) -> Column:
             F.when(even, right).otherwise((right + F.pmod(keyed, F.lit(b))) % b).alias("r"))
 
     number = number.cast("long")
-    start = F.struct(F.floor(number / b).cast("long").alias("l") if n < 2 ** 50 else
-                     F.expr("0L").alias("l"), (number % b).alias("r"))
+    start = F.struct(quotient(number, b).alias("l"), (number % b).alias("r"))
     return F.aggregate(F.sequence(F.lit(0), F.lit(ROUNDS - 1)), start, one_round,
                        lambda halves: halves["l"] * b + halves["r"])
 
@@ -81,7 +85,7 @@ def shard_rows(df: DataFrame, order: list[str], shards: int = 16, seed: int = 7,
     ``order`` names the columns that fix the row numbers; rows equal in all of
     them are interchangeable. Shards differ by one row at most, and slots run
     from 0 without gaps. Existing columns called ``shard_column`` or
-    ``slot_column`` are replaced. Nulls sort first, as any other value would.
+    ``slot_column``, in any case of letters, are replaced. Nulls sort first, as any other value would.
     An empty table stays empty.
 
     The sort is a range partitioning, so no task sees more than its range; the
@@ -89,7 +93,8 @@ def shard_rows(df: DataFrame, order: list[str], shards: int = 16, seed: int = 7,
     number them.
     """
     spark = df.sparkSession
-    kept = [F.col(f"`{c}`") for c in df.columns if c not in (shard_column, slot_column)]
+    replaced = {shard_column.lower(), slot_column.lower()}
+    kept = [F.col(f"`{c}`") for c in df.columns if c.lower() not in replaced]
     rows = df.select(F.struct(*kept).alias("row"), *[F.col(f"`{c}`").alias(f"o{i}")
                                                      for i, c in enumerate(order)])
     keys = [f"o{i}" for i in range(len(order))]
@@ -113,7 +118,7 @@ def shard_rows(df: DataFrame, order: list[str], shards: int = 16, seed: int = 7,
     return (rows.withColumn("part", part).join(F.broadcast(offsets), "part")
             .select("row", place.alias("place"))
             .select("row.*", (F.col("place") % shards).cast("int").alias(shard_column),
-                    F.floor(F.col("place") / shards).cast("long").alias(slot_column)))
+                    quotient(F.col("place"), shards).alias(slot_column)))
 
 
 def shard_documents(docs: DataFrame, shards: int = 16, seed: int = 7) -> DataFrame:

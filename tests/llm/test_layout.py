@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from fundlens.llm.fingerprints import fingerprint, fingerprint_table
 from fundlens.llm.mixing import mixed_documents, mixing_table
-from fundlens.llm.sharding import permuted, shard_documents, shard_rows, walk_length
+from fundlens.llm.sharding import feistel, permuted, shard_documents, shard_rows, walk_length
 from tests.llm.rows import documents, same_rows, sample_rows, with_clashing_columns, words_of
 
 
@@ -125,3 +125,17 @@ def test_fingerprints_add_up_over_paragraphs(spark):
     assert whole["identity"] == [(a + b) % 2 ** 32 for a, b in zip(first["identity"], rest["identity"], strict=True)]
     # So few clauses leave no carry between the packed counts.
     assert whole["lanes"] == [a + b for a, b in zip(first["lanes"], rest["lanes"], strict=True)]
+
+
+def test_very_large_row_numbers_keep_places_of_their_own(spark):
+    n, step = 2 ** 60, 2 ** 30
+    rows = spark.range(2000).select((F.col("id") * step + n // 2).alias("id"))
+    places = {r["place"] for r in rows.select(feistel(F.col("id"), n, 7).alias("place")).collect()}
+    assert len(places) == 2000 and 0 <= min(places) and max(places) < n
+
+
+def test_columns_named_shard_in_other_letters_are_replaced(spark, scratch_dir):
+    docs = documents(spark).withColumn("Shard", F.lit("mine")).withColumn("SLOT", F.lit("mine"))
+    sharded = shard_rows(docs, ["doc_id", "text"])
+    sharded.write.parquet(f"{scratch_dir}/sharded")
+    assert sharded.columns == [*documents(spark).columns, "shard", "slot"]
