@@ -4,7 +4,7 @@ Every January a portfolio buys its investable funds in equal weights after a
 buy fee. A fund whose monthly row goes missing is sold (sell fee) and the
 proceeds sit in cash for the rest of the year; a present row with a null
 return holds its value; survivors pay the sell fee in December. The month
-by month simulation reduces to window expressions per position:
+by month simulation reduces to one pass over the year's dates per position:
 
     alive(i,t) = fund i has a row on every grid date up to t
     value(i,t) = (1 - buy) * prod_{s<=t, alive(i,s)} (1 + coalesce(r(i,s), 0))
@@ -36,27 +36,36 @@ def position_growth(universe: DataFrame, monthly: DataFrame, buy_fee: float = BU
     fund and date (a repeated date fails the job).
     """
     w_check = Window.partitionBy("crsp_fundno").orderBy("caldt")
-    months = monthly.select(F.col("crsp_fundno").alias("fundno"),
-                            F.year("caldt").cast("int").alias("evaluation_year"), "caldt",
-                            guard_unique_date(F.col("mret"), w_check).alias("mret"))
-    held = universe.select(*YEAR_KEYS, "fundno").join(months, ["fundno", "evaluation_year"])
+    returns = F.struct("caldt", guard_unique_date(F.col("mret"), w_check).alias("mret"))
+    # A fund's year is one row from here on, however many portfolios hold the fund.
+    years = (monthly.select("crsp_fundno", F.year("caldt").cast("int").alias("evaluation_year"),
+                            returns.alias("_month"))
+             .groupBy("crsp_fundno", "evaluation_year")
+             .agg(F.map_from_entries(F.collect_list("_month")).alias("_returns"))
+             .withColumnRenamed("crsp_fundno", "fundno"))
+    held = universe.select(*YEAR_KEYS, "fundno").join(years, ["fundno", "evaluation_year"], "left")
     # The grid has at most one date per month for each portfolio-year, so its
     # size is bounded by models x portfolios x months, not by the fund count.
-    grid = held.select(*YEAR_KEYS, "caldt").distinct()
-    pairs = universe.select(*YEAR_KEYS, "fundno").join(F.broadcast(grid), YEAR_KEYS)
-    rows = pairs.join(held.select(*YEAR_KEYS, "fundno", "caldt", "mret",
-                                  F.lit(True).alias("_present")),
-                      YEAR_KEYS + ["fundno", "caldt"], "left")
-    w = (Window.partitionBy(*YEAR_KEYS, "fundno").orderBy("caldt")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    present = F.coalesce(F.col("_present"), F.lit(False))
-    alive = F.min(present.cast("int")).over(w) == 1
-    rows = rows.withColumn("alive", alive)
-    growth = F.product(F.when(F.col("alive"), 1.0 + F.coalesce(F.col("mret"), F.lit(0.0)))
-                       .otherwise(F.lit(1.0))).over(w)
+    grid = (held.select(*YEAR_KEYS, F.explode(F.map_keys("_returns")).alias("_date")).distinct()
+            .groupBy(*YEAR_KEYS).agg(F.array_sort(F.collect_list("_date")).alias("_grid")))
+    returns_of = F.coalesce("_returns", F.create_map().cast("map<date,double>"))
+    rows = held.join(F.broadcast(grid), YEAR_KEYS).withColumn("_returns", returns_of)
+
+    def month(path, date):
+        last = F.element_at(path, -1)
+        alive = last["alive"] & F.map_contains_key("_returns", date)
+        grown = last["growth"] * (1.0 + F.coalesce(F.col("_returns")[date], F.lit(0.0)))
+        return F.concat(path, F.array(F.struct(date.alias("caldt"), alive.alias("alive"),
+                                               F.when(alive, grown).otherwise(last["growth"]).alias("growth"))))
+
+    start = F.array(F.struct(F.lit(None).cast("date").alias("caldt"), F.lit(True).alias("alive"),
+                             F.lit(1.0).alias("growth")))
+    path = F.aggregate("_grid", start, month)
+    rows = rows.select(*YEAR_KEYS, "fundno", F.explode(F.slice(path, F.lit(2), F.size("_grid"))).alias("_p")).select(
+        *YEAR_KEYS, "fundno", "_p.*")
     exit_fee = F.when(~F.col("alive") | (F.month("caldt") == 12), F.lit(1.0 - sell_fee)) \
         .otherwise(F.lit(1.0))
-    value = F.lit(1.0 - buy_fee) * growth * exit_fee
+    value = F.lit(1.0 - buy_fee) * F.col("growth") * exit_fee
     return rows.select(*YEAR_KEYS, "fundno", "caldt", "alive", value.alias("value"))
 
 

@@ -1,6 +1,8 @@
 """What keeps jobs in proportion to their input: how often and how wide rows are shuffled and sorted."""
 
-from fundlens.operators import rolling
+import datetime as dt
+
+from fundlens.operators import portfolio, rolling
 from fundlens.plans import features
 from fundlens.sources.raw import FACTOR_COLUMNS
 
@@ -28,3 +30,18 @@ def test_solved_fits_are_not_shuffled_for_value_added(spark):
     plan = plan_of(features.value_added_table(rows, reports))
     solved = next(i for i, line in enumerate(plan) if "ArrowEvalPython" in line)
     assert not any("Exchange" in line or "Sort" in line for line in plan[:solved])
+
+
+def test_positions_are_not_shuffled_month_by_month(spark):
+    months = [(fund, dt.date(2020, m, 28), 0.1) for fund in (1, 2) for m in (1, 2, 12) if (fund, m) != (2, 2)]
+    monthly = spark.createDataFrame(months, "crsp_fundno long, caldt date, mret double")
+    universe = spark.createDataFrame([("ols", "All Funds", 2020, fund) for fund in (1, 2, 3)],
+                                     "model string, portfolio string, evaluation_year int, fundno long")
+    positions = portfolio.position_growth(universe, monthly)
+    plan = plan_of(positions)
+    months_made = next(i for i, line in enumerate(plan) if "Generate" in line)
+    assert not any("Exchange" in line or "Sort" in line for line in plan[:months_made])
+    got = {(r.fundno, r.caldt.month): (r.alive, round(r.value, 6)) for r in positions.collect()}
+    assert got == {(1, 1): (True, 1.089), (1, 2): (True, 1.1979), (1, 12): (True, 1.304513),
+                   (2, 1): (True, 1.089), (2, 2): (False, 1.07811), (2, 12): (False, 1.07811),
+                   (3, 1): (False, 0.9801), (3, 2): (False, 0.9801), (3, 12): (False, 0.9801)}
