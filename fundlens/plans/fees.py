@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fundlens.operators import fees
 from fundlens.plans.features import load_inputs, model_panel_from
+from fundlens.session import materialize
 from fundlens.sources import sinks
 from fundlens.sources.clean import clean_front_loads, clean_rear_loads
 from fundlens.sources.raw import read_raw
@@ -51,9 +52,10 @@ def fee_schedule_by_year(spark: SparkSession, source_dir: str,
     """Whole fee job: mean buy and sell fee over the model panel's rows of each year.
 
     Every panel row counts once with 0 where no schedule applies; the loads
-    are looked up on the distinct panel keys and joined back.
+    are looked up on the distinct panel keys and joined back. The keys are
+    materialised, since both lookups and the average read them.
     """
-    panel = model_panel_from(load_inputs(spark, source_dir)).select("crsp_fundno", "caldt")
+    panel = materialize(model_panel_from(load_inputs(spark, source_dir)).select("crsp_fundno", "caldt"))
     keys = panel.distinct()
     front = fees.load_in_force(keys, fees.schedule_max(front_loads_of(spark, source_dir),
                                                        "front_load"), "front_load")

@@ -3,8 +3,9 @@
 import datetime as dt
 
 from fundlens.operators import portfolio, rolling
-from fundlens.plans import features
+from fundlens.plans import features, fees
 from fundlens.sources.raw import FACTOR_COLUMNS
+from tests.conftest import table_dir
 
 FACTORS = ", ".join(f"{x} double" for x in FACTOR_COLUMNS)
 
@@ -45,3 +46,13 @@ def test_positions_are_not_shuffled_month_by_month(spark):
     assert got == {(1, 1): (True, 1.089), (1, 2): (True, 1.1979), (1, 12): (True, 1.304513),
                    (2, 1): (True, 1.089), (2, 2): (False, 1.07811), (2, 12): (False, 1.07811),
                    (3, 1): (False, 0.9801), (3, 2): (False, 0.9801), (3, 12): (False, 0.9801)}
+
+
+def test_fees_compute_the_panel_once(spark):
+    plan = plan_of(fees.fee_schedule_by_year(spark, table_dir("sf0.001")))
+    assert not any("ArrowEvalPython" in line for line in plan)
+
+
+def test_standardizing_computes_the_panel_once(spark):
+    plan = plan_of(features.standardize_panel(spark, table_dir("sf0.001")))
+    assert not any("ArrowEvalPython" in line for line in plan)
