@@ -2,8 +2,12 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from fundlens.operators import portfolio, rolling
-from fundlens.plans import features, fees
+from fundlens.operators.panel import FEATURES, TARGET
+from fundlens.plans import features, fees, trees
+from fundlens.session import checkpoint_root
 from fundlens.sources.raw import FACTOR_COLUMNS
 from tests.conftest import table_dir
 
@@ -56,3 +60,13 @@ def test_fees_compute_the_panel_once(spark):
 def test_standardizing_computes_the_panel_once(spark):
     plan = plan_of(features.standardize_panel(spark, table_dir("sf0.001")))
     assert not any("ArrowEvalPython" in line for line in plan)
+
+
+def test_forests_keep_the_node_of_each_row_and_grow_the_same_trees(spark):
+    checkpoint_root(spark)
+    columns = [((F.col("id") * (7 + i)) % 101 / 101).alias(name) for i, name in enumerate(FEATURES)]
+    rows = trees.assembled(spark.range(300).select(*columns, (F.col("id") * 13 % 37 / 37).alias(TARGET)))
+    forest = trees.forest({"numTrees": 3, "featureSubsetStrategy": "5", "minInstancesPerNode": 5}, 42)
+    assert forest.getCacheNodeIds()
+    kept, walked = (forest.copy({forest.cacheNodeIds: on}).fit(rows).toDebugString for on in (True, False))
+    assert kept.splitlines()[1:] == walked.splitlines()[1:] and len(kept.splitlines()) > 100
