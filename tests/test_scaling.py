@@ -8,6 +8,7 @@ from fundlens.operators import portfolio, rolling
 from fundlens.operators.panel import FEATURES, TARGET
 from fundlens.plans import features, fees, trees
 from fundlens.session import checkpoint_root
+from fundlens.sources.clean import monthly_rows
 from fundlens.sources.raw import FACTOR_COLUMNS
 from tests.conftest import table_dir
 
@@ -28,6 +29,22 @@ def test_monthly_rows_are_sorted_before_factors_and_products_are_attached(spark)
     assert len(sorts) == 1 and sorts[0] > joined
 
 
+def test_copies_of_monthly_rows_are_dropped_by_the_sort_that_windows_need(spark):
+    rows = [(1, 7, "31/01/2020", "0.1", None), (1, 7, "31/01/2020", "0.1", None), (1, 7, "29/02/2020", "0.1", None),
+            (1, 8, "31/01/2020", "0.1", None), (2, 7, "31/01/2020", "0.1", "5"), (2, 7, "31/01/2020", "0.10", "5.0"),
+            (2, 7, "31/01/2020", None, "5"), (2, 7, "no date", "0.1", "5")]
+    monthly = monthly_rows(spark.createDataFrame(
+        rows, "crsp_fundno long, crsp_portno long, caldt string, mret string, mtna string"))
+    january, february = dt.date(2020, 1, 31), dt.date(2020, 2, 29)
+    assert sorted(map(tuple, monthly.collect()), key=str) == sorted([
+        (1, 7, january, 0.1, None), (1, 7, february, 0.1, None), (1, 8, january, 0.1, None),
+        (2, 7, january, 0.1, 5.0), (2, 7, january, None, 5.0)], key=str)
+    factors = spark.createDataFrame([], f"caldt date, {FACTORS}, rf double")
+    plan = plan_of(rolling.rolling_factor_ols(rolling.attach_factors(monthly, factors)))
+    assert sum("Sort [crsp_fundno" in line for line in plan) == 1
+    assert not any("HashAggregate" in line for line in plan)
+
+
 def test_solved_fits_are_not_shuffled_for_value_added(spark):
     rows = spark.createDataFrame([], f"crsp_fundno long, caldt date, mret double, mtna double, {FACTORS}, "
                                      "rexcess double")
