@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fundlens.functions.parsing import (lenient_number, parse_day_first, parse_iso,
                                         parse_month_first, strict_number)
-from fundlens.plans.features import load_inputs
+from fundlens.plans.features import load_reports
 from fundlens.sources.raw import read_raw
 
 CORR_VARIABLES = ["tna_latest", "per_com", "per_pref", "turn_ratio", "exp_ratio"]
@@ -53,7 +53,7 @@ def correlation_pairs(df: DataFrame, variables: list[str]) -> DataFrame:
 
 def corr_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pairwise-complete Pearson correlations of the numeric fund attributes."""
-    return correlation_pairs(load_inputs(spark, source_dir).reports, CORR_VARIABLES)
+    return correlation_pairs(load_reports(spark, source_dir), CORR_VARIABLES)
 
 
 def corr_lower_triangle(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -45,6 +45,20 @@ def test_copies_of_monthly_rows_are_dropped_by_the_sort_that_windows_need(spark)
     assert not any("HashAggregate" in line for line in plan)
 
 
+def test_larger_monthly_tables_are_sorted_in_more_tasks(spark):
+    raw = spark.range(120).select(
+        (F.col("id") % 40).alias("crsp_fundno"), F.lit(7).cast("long").alias("crsp_portno"),
+        F.concat(F.lit("28/0"), (F.col("id") / 40 + 1).cast("int"), F.lit("/2020")).alias("caldt"),
+        F.lit("0.1").alias("mret"), F.lit("5").alias("mtna"))
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    monthly = monthly_rows(raw, rows_a_task=5)
+    assert monthly.rdd.getNumPartitions() == 25 > usual
+    funds_of = monthly.groupBy(F.spark_partition_id().alias("task")).agg(F.collect_set("crsp_fundno").alias("funds"))
+    assert sorted(fund for row in funds_of.collect() for fund in row.funds) == list(range(40))
+    assert monthly_rows(raw, rows_a_task=100).rdd.getNumPartitions() == usual
+    assert sorted(monthly.collect()) == sorted(monthly_rows(raw).collect()) and monthly.count() == 120
+
+
 def test_solved_fits_are_not_shuffled_for_value_added(spark):
     rows = spark.createDataFrame([], f"crsp_fundno long, caldt date, mret double, mtna double, {FACTORS}, "
                                      "rexcess double")
